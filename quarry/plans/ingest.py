@@ -31,46 +31,46 @@ RESOLVED_STATUSES = ("resolved", "closed")
 OPEN_STATUSES = ("open", "in_progress")
 
 
-def _sessions(docs: DataFrame, run_ts: Column) -> DataFrame:
+def _sessions(docs: DataFrame, run_ts: Column, carry: tuple = ()) -> DataFrame:
     start, end = iso_instant("start_time"), iso_instant("end_time")
     return docs.select(
         "session_id", "user_id", start.alias("start_time"), end.alias("end_time"),
         whole_seconds(start, end).cast("int").alias("session_duration_seconds"),
         F.col("pages_visited").alias("route_points"), "device",
         F.col("actions").alias("driver_actions"),
-        run_ts.alias("created_at"), run_ts.alias("updated_at"))
+        run_ts.alias("created_at"), run_ts.alias("updated_at"), *carry)
 
 
-def _events(docs: DataFrame, run_ts: Column) -> DataFrame:
+def _events(docs: DataFrame, run_ts: Column, carry: tuple = ()) -> DataFrame:
     return docs.select("event_id", iso_instant("timestamp").alias("timestamp"), "event_type",
-                       "details", run_ts.alias("created_at"), run_ts.alias("updated_at"))
+                       "details", run_ts.alias("created_at"), run_ts.alias("updated_at"), *carry)
 
 
 def messages_count(messages: Column) -> Column:
     return F.when(messages.isNull(), F.lit(0)).otherwise(F.size(messages)).cast("int")
 
 
-def _tickets(docs: DataFrame, run_ts: Column) -> DataFrame:
+def _tickets(docs: DataFrame, run_ts: Column, carry: tuple = ()) -> DataFrame:
     created, updated = iso_instant("created_at"), iso_instant("updated_at")
     resolution = F.when(F.col("status").isin(*RESOLVED_STATUSES),
                         whole_seconds(created, updated)).cast("int")
     return docs.select("ticket_id", "user_id", "status", "issue_type", "messages",
                        created.alias("created_at"), updated.alias("updated_at"),
                        resolution.alias("resolution_time_seconds"),
-                       messages_count(F.col("messages")).alias("messages_count"))
+                       messages_count(F.col("messages")).alias("messages_count"), *carry)
 
 
-def _routes(docs: DataFrame, run_ts: Column) -> DataFrame:
+def _routes(docs: DataFrame, run_ts: Column, carry: tuple = ()) -> DataFrame:
     return docs.select("user_id", F.col("recommended_products").alias("recommended_routes"),
                        iso_instant("last_updated").alias("last_updated"),
-                       run_ts.alias("created_at"), run_ts.alias("updated_at"))
+                       run_ts.alias("created_at"), run_ts.alias("updated_at"), *carry)
 
 
-def _reviews(docs: DataFrame, run_ts: Column) -> DataFrame:
+def _reviews(docs: DataFrame, run_ts: Column, carry: tuple = ()) -> DataFrame:
     return docs.select("review_id", "user_id", F.col("product_id").alias("object_id"),
                        "review_text", "rating", "moderation_status", "flags",
                        iso_instant("submitted_at").alias("submitted_at"),
-                       run_ts.alias("created_at"), run_ts.alias("updated_at"))
+                       run_ts.alias("created_at"), run_ts.alias("updated_at"), *carry)
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class Collection:
     key: str
     required: tuple[str, ...]         # raw columns that must be non-null
     schema: StructType                # raw table schema
-    derive: Callable[[DataFrame, Column], DataFrame]
+    derive: Callable[..., DataFrame]  # (docs, run_ts, carry columns) -> typed rows
     keep: tuple[str, ...] = ()        # kept from the stored row on update
     stamp_on_update: tuple[str, ...] = ()  # set to the run time on update
     landed_required: tuple[str, ...] = field(default=())  # same fields, landed names

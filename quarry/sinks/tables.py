@@ -99,12 +99,26 @@ def replace_slice(spark: SparkSession, df: DataFrame, name: str, part_col: str,
     spark.catalog.refreshTable(name)
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Overwrite exactly the partitions of table ``name`` that ``df`` holds rows for.
+
+    ``insertInto`` follows the session's partition overwrite mode (a writer
+    option does not reach it), so dynamic mode is switched on for this write
+    only; under static mode the overwrite would empty every other partition.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
+
+
 def replace_slices(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace every partition present in ``df`` (dynamic partition overwrite)."""
-    cols = spark.table(name).columns
-    (df.select(*cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(name))
-    spark.catalog.refreshTable(name)
+    overwrite_partitions(spark, df, name)
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -179,9 +193,10 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
                         stamp_on_update, version)
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(name))
-    spark.catalog.refreshTable(name)
+    if BUCKET in columns:
+        overwrite_partitions(spark, merged, name)
+    else:
+        replace_table(spark, merged, name)
     return True
 
 

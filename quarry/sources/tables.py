@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import apply_session_settings
 from quarry.sources import schemas
 
 
@@ -37,7 +38,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from ``folder`` with its declared schema."""
+    """Read landed table ``name`` from ``folder`` with its declared schema.
+
+    Pins the session zone to UTC first: landed text without an offset means
+    UTC and every report date and hour is a UTC one.
+    """
+    apply_session_settings(spark)
     return read_parquet(spark, table_location(folder, name), schemas.LANDED.get(name))
 
 
