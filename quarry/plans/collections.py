@@ -98,3 +98,84 @@ def reviews(docs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
                          iso_instant("submitted_at").alias("submitted_at"), *extra)
     return typed.where(F.col("user_id").isNotNull() & F.col("object_id").isNotNull()
                        & F.col("submitted_at").isNotNull())
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# The same ingest rules in plain SQL over the landed tables registered as
+# views under their own names; the report modules build their reference
+# queries on these common table expressions.
+
+def iso_utc_sql(col: str) -> str:
+    """DuckDB: ISO-8601 text to a UTC timestamp (no offset means UTC)."""
+    return (f"(CAST(CASE WHEN regexp_matches({col}, '(Z|[+-]\\d\\d:\\d\\d)$') THEN {col} "
+            f"ELSE {col} || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC')")
+
+
+def round_half_away_sql(num: str, den: str) -> str:
+    """DuckDB: integer count of hundredths in num/den, rounded half away from zero."""
+    return f"(sign({num}) * ((200 * abs({num}) + ({den})) // (2 * ({den}))))"
+
+
+def seconds_between_sql(start: str, end: str) -> str:
+    """DuckDB: whole seconds from start to end, fractions truncated toward zero."""
+    return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 1000000.0) AS BIGINT)"
+
+
+def cents_sql(units: str) -> str:
+    return f"CAST(CAST({units} AS DECIMAL(18,2)) / 100 AS DECIMAL(12,2))"
+
+
+INGESTED_SESSIONS_SQL = f"""
+sessions AS (
+  SELECT session_id, user_id, pages_visited, actions, device,
+         {iso_utc_sql('start_time')} AS start_time, {iso_utc_sql('end_time')} AS end_time
+  FROM session_docs
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY doc_seq) = 1),
+s AS (
+  SELECT *, CAST(start_time AS DATE) AS start_date, hour(start_time) AS start_hour,
+         {seconds_between_sql('start_time', 'end_time')} AS duration
+  FROM sessions
+  WHERE user_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL)"""
+
+INGESTED_EVENTS_SQL = f"""
+events AS (
+  SELECT event_id, {iso_utc_sql('timestamp')} AS ts, event_type, details
+  FROM event_docs
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_seq) = 1),
+e AS (
+  SELECT *, CAST(ts AS DATE) AS event_date,
+         event_type IN ('error', 'failed', 'delayed') AS bad
+  FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL)"""
+
+INGESTED_TICKETS_SQL = f"""
+tickets AS (
+  SELECT ticket_id, user_id, status, issue_type, messages,
+         {iso_utc_sql('created_at')} AS created_at, {iso_utc_sql('updated_at')} AS updated_at
+  FROM ticket_docs
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY doc_seq) = 1),
+t AS (
+  SELECT *,
+    CASE WHEN status IN ('resolved', 'closed')
+         THEN {seconds_between_sql('created_at', 'updated_at')} END AS resolution_seconds,
+    coalesce(len(messages), 0) AS messages_count,
+    coalesce(len(list_filter(messages, lambda m: m.sender = 'user'
+                              AND lower(m.message) LIKE '%again%')), 0) AS again_messages
+  FROM tickets
+  WHERE user_id IS NOT NULL AND status IS NOT NULL AND issue_type IS NOT NULL
+    AND created_at IS NOT NULL AND updated_at IS NOT NULL)"""
+
+INGESTED_ROUTES_SQL = f"""
+routes AS (
+  SELECT user_id, recommended_products AS products, {iso_utc_sql('last_updated')} AS last_updated
+  FROM route_docs
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY doc_seq) = 1),
+r AS (SELECT * FROM routes WHERE last_updated IS NOT NULL)"""
+
+INGESTED_REVIEWS_SQL = f"""
+reviews AS (
+  SELECT review_id, user_id, product_id AS object_id, review_text, rating, moderation_status,
+         flags, {iso_utc_sql('submitted_at')} AS submitted_at
+  FROM review_docs
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY doc_seq) = 1),
+v AS (SELECT * FROM reviews
+      WHERE user_id IS NOT NULL AND object_id IS NOT NULL AND submitted_at IS NOT NULL)"""

@@ -345,3 +345,146 @@ def export_sessions_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     export_json_text(sessions_as_json(_sessions(spark, sf_dir, ["pages_visited", "device", "actions"])),
                      out)
     return read_json_text(spark, out, EXPORT_SCHEMA)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_S, _E, _T = coll.INGESTED_SESSIONS_SQL, coll.INGESTED_EVENTS_SQL, coll.INGESTED_TICKETS_SQL
+_R, _V = coll.INGESTED_ROUTES_SQL, coll.INGESTED_REVIEWS_SQL
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_S}
+SELECT user_id, count(*) AS sessions, count(DISTINCT start_date) AS active_days,
+       sum(duration) AS total_duration_seconds,
+       {coll.cents_sql(coll.round_half_away_sql('sum(duration)', '60 * count(*)'))} AS avg_duration_minutes,
+       count(*) FILTER (WHERE start_hour <= 5 OR start_hour >= 22) AS night_sessions,
+       min(start_time) AS first_start, max(start_time) AS last_start
+FROM s GROUP BY user_id"""
+
+DAILY_EVENT_TYPE_COUNTS_SQL = f"""
+WITH {_E},
+g AS (SELECT event_date, event_type, details.path AS path, count(*) AS events,
+             count(*) FILTER (WHERE bad) AS bad
+      FROM e GROUP BY ALL)
+SELECT event_date, event_type, path, events,
+       CAST(sum(bad) OVER (PARTITION BY event_date) AS DOUBLE)
+         / sum(events) OVER (PARTITION BY event_date) AS day_bad_share
+FROM g"""
+
+DEVICE_MIX_DAILY_SQL = f"""
+WITH {_S}
+SELECT start_date AS activity_date, device.type AS device_type, device.os AS os,
+       device.browser AS browser, count(*) AS sessions, count(DISTINCT user_id) AS users
+FROM s GROUP BY ALL"""
+
+ROUTE_POINT_POPULARITY_SQL = f"""
+WITH {_S},
+x AS (SELECT session_id, pages_visited[1] AS first_point, unnest(pages_visited) AS route_point
+      FROM s WHERE pages_visited IS NOT NULL)
+SELECT route_point, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE first_point = route_point) AS first_sessions,
+       count(*) AS occurrences
+FROM x WHERE route_point IS NOT NULL GROUP BY route_point"""
+
+DRIVER_ACTION_FREQUENCY_SQL = f"""
+WITH {_S},
+x AS (SELECT DISTINCT session_id, user_id, unnest(actions) AS action
+      FROM s WHERE actions IS NOT NULL),
+n AS (SELECT count(*) AS total FROM s WHERE actions IS NOT NULL)
+SELECT action, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       CAST(count(*) AS DOUBLE) / any_value(n.total) AS share
+FROM x, n WHERE action IS NOT NULL GROUP BY action"""
+
+TICKET_REOPEN_RATE_BY_ISSUE_SQL = f"""
+WITH {_T}
+SELECT issue_type, count(*) AS tickets,
+       count(*) FILTER (WHERE status = 'closed') AS closed,
+       count(*) FILTER (WHERE status = 'closed' AND again_messages > 0) AS reopened,
+       CASE WHEN count(*) FILTER (WHERE status = 'closed') > 0 THEN
+         CAST(count(*) FILTER (WHERE status = 'closed' AND again_messages > 0) AS DOUBLE)
+         / count(*) FILTER (WHERE status = 'closed') END AS reopen_rate
+FROM t GROUP BY issue_type"""
+
+TICKET_REOPENED_DETECTION_SQL = f"""
+WITH {_T}
+SELECT ticket_id, issue_type, status, CAST(again_messages AS INTEGER) AS again_messages,
+       status = 'closed' AND again_messages > 0 AS reopened
+FROM t"""
+
+TICKET_RESOLUTION_TIMES_SQL = f"""
+WITH tickets AS (
+  SELECT ticket_id, status, messages,
+         {coll.iso_utc_sql('created_at')} AS created_at, {coll.iso_utc_sql('updated_at')} AS updated_at
+  FROM ticket_docs
+  QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY doc_seq) = 1),
+t AS (SELECT *, CASE WHEN status IN ('resolved', 'closed')
+                     THEN {coll.seconds_between_sql('created_at', 'updated_at')} END AS secs
+      FROM tickets WHERE created_at IS NOT NULL AND updated_at IS NOT NULL)
+SELECT ticket_id, status, created_at, updated_at, CAST(secs AS INTEGER) AS resolution_time_seconds,
+       {coll.cents_sql(coll.round_half_away_sql('secs', '3600'))} AS resolution_hours,
+       CAST(coalesce(len(messages), 0) AS INTEGER) AS messages_count
+FROM t"""
+
+TICKET_FIRST_RESPONSE_TIME_SQL = f"""
+WITH {_T},
+f AS (SELECT ticket_id, issue_type, status, created_at,
+             list_min(list_transform(list_filter(messages, lambda m: m.sender = 'support'),
+                                     lambda m: {coll.iso_utc_sql('m.timestamp')})) AS first_response_at,
+             coalesce(len(list_filter(messages, lambda m: m.sender = 'user')), 0) AS user_messages
+      FROM t)
+SELECT ticket_id, issue_type, status, first_response_at,
+       {coll.seconds_between_sql('created_at', 'first_response_at')} AS first_response_seconds,
+       CAST(user_messages AS INTEGER) AS user_messages
+FROM f"""
+
+REVIEW_MODERATION_SUMMARY_SQL = f"""
+WITH {_V}
+SELECT moderation_status, rating, count(*) AS reviews, avg(length(review_text)) AS avg_text_chars,
+       count(*) FILTER (WHERE len(flags) > 0) AS flagged,
+       count(*) FILTER (WHERE list_contains(flags, 'toxicity_suspected')) AS toxicity_flagged
+FROM v GROUP BY ALL"""
+
+REVIEW_FLAG_COUNTS_SQL = f"""
+WITH {_V},
+x AS (SELECT DISTINCT review_id, moderation_status, unnest(flags) AS flag FROM v)
+SELECT flag, moderation_status, count(*) AS reviews FROM x WHERE flag IS NOT NULL GROUP BY ALL"""
+
+PRODUCT_RATING_SUMMARY_SQL = f"""
+WITH {_V}
+SELECT object_id, count(*) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE moderation_status = 'approved') AS approved,
+       CAST(count(*) FILTER (WHERE moderation_status = 'approved') AS DOUBLE) / count(*) AS approved_share,
+       max(submitted_at) AS last_submitted
+FROM v GROUP BY object_id"""
+
+RECOMMENDATION_REVIEW_OVERLAP_SQL = f"""
+WITH {_R}, {_V},
+x AS (SELECT DISTINCT user_id, unnest(products) AS product FROM r),
+hits AS (SELECT x.user_id, count(*) AS n FROM x
+         WHERE EXISTS (SELECT 1 FROM v WHERE v.user_id = x.user_id AND v.object_id = x.product)
+         GROUP BY x.user_id)
+SELECT r.user_id, coalesce(len(list_filter(list_distinct(r.products), lambda p: p IS NOT NULL)), 0) AS recommended,
+       coalesce(hits.n, 0) AS reviewed_recommended
+FROM r LEFT JOIN hits USING (user_id)"""
+
+RECOMMENDED_PRODUCT_POPULARITY_SQL = f"""
+WITH {_R},
+x AS (SELECT user_id, unnest(products) AS product FROM r WHERE products IS NOT NULL),
+g AS (SELECT product, count(DISTINCT user_id) AS users, count(*) AS occurrences
+      FROM x WHERE product IS NOT NULL GROUP BY product)
+SELECT product, users, occurrences,
+       row_number() OVER (ORDER BY users DESC, product COLLATE "C" ASC) AS rank
+FROM g"""
+
+USER_ENGAGEMENT_360_SQL = f"""
+WITH {_S}, {_T}, {_V}, {_R},
+u AS (SELECT user_id FROM s UNION SELECT user_id FROM t UNION SELECT user_id FROM v
+      UNION SELECT user_id FROM r)
+SELECT u.user_id,
+  (SELECT count(*) FROM s WHERE s.user_id = u.user_id) AS sessions,
+  (SELECT count(*) FROM t WHERE t.user_id = u.user_id) AS tickets,
+  (SELECT count(*) FROM t WHERE t.user_id = u.user_id AND t.status IN ('open', 'in_progress')) AS open_tickets,
+  (SELECT count(*) FROM v WHERE v.user_id = u.user_id) AS reviews,
+  (SELECT CAST(len(products) AS INTEGER) FROM r WHERE r.user_id = u.user_id) AS recommended,
+  (SELECT avg(rating) FROM v WHERE v.user_id = u.user_id) AS avg_rating
+FROM u WHERE u.user_id IS NOT NULL"""
