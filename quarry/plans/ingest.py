@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from quarry.functions.times import iso_instant, whole_seconds
 from quarry.operators.dedupe import first_per_key
+from quarry.plans.collections import iso_utc_sql, seconds_between_sql
 from quarry.session import run_folder, warehouse_root
 from quarry.sinks import tables
 from quarry.sources import schemas
@@ -248,3 +249,57 @@ def sync_all_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# One full read of each collection into an empty table at SYNC_RUN_TS.
+
+_RUN = f"TIMESTAMP '{SYNC_RUN_TS.isoformat(sep=' ')}'"
+
+
+def _first_rows_sql(table: str, key: str, columns: str, required: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT {columns}
+  FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY doc_seq) = 1)
+WHERE {required}"""
+
+
+_START, _END = iso_utc_sql("start_time"), iso_utc_sql("end_time")
+_CREATED, _UPDATED = iso_utc_sql("created_at"), iso_utc_sql("updated_at")
+
+INGEST_DELIVERY_SESSIONS_SQL = _first_rows_sql(
+    "session_docs", "session_id",
+    f"""session_id, user_id, {_START} AS start_time, {_END} AS end_time,
+    CAST({seconds_between_sql(_START, _END)} AS INTEGER) AS session_duration_seconds,
+    pages_visited AS route_points, device, actions AS driver_actions,
+    {_RUN} AS created_at, {_RUN} AS updated_at""",
+    "user_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL")
+
+INGEST_DELIVERY_EVENTS_SQL = _first_rows_sql(
+    "event_docs", "event_id",
+    f"""event_id, {iso_utc_sql('timestamp')} AS timestamp, event_type, details,
+    {_RUN} AS created_at, {_RUN} AS updated_at""",
+    "timestamp IS NOT NULL AND event_type IS NOT NULL")
+
+INGEST_DELIVERY_TICKETS_SQL = _first_rows_sql(
+    "ticket_docs", "ticket_id",
+    f"""ticket_id, user_id, status, issue_type, messages, {_CREATED} AS created_at,
+    {_UPDATED} AS updated_at,
+    CAST(CASE WHEN status IN ('resolved', 'closed') THEN {seconds_between_sql(_CREATED, _UPDATED)} END
+         AS INTEGER) AS resolution_time_seconds,
+    CAST(coalesce(len(messages), 0) AS INTEGER) AS messages_count""",
+    "user_id IS NOT NULL AND status IS NOT NULL AND issue_type IS NOT NULL "
+    "AND created_at IS NOT NULL AND updated_at IS NOT NULL")
+
+INGEST_ROUTE_RECOMMENDATIONS_SQL = _first_rows_sql(
+    "route_docs", "user_id",
+    f"""user_id, recommended_products AS recommended_routes,
+    {iso_utc_sql('last_updated')} AS last_updated, {_RUN} AS created_at, {_RUN} AS updated_at""",
+    "last_updated IS NOT NULL")
+
+INGEST_QUALITY_CHECKS_SQL = _first_rows_sql(
+    "review_docs", "review_id",
+    f"""review_id, user_id, product_id AS object_id, review_text, rating, moderation_status, flags,
+    {iso_utc_sql('submitted_at')} AS submitted_at, {_RUN} AS created_at, {_RUN} AS updated_at""",
+    "user_id IS NOT NULL AND object_id IS NOT NULL AND submitted_at IS NOT NULL")

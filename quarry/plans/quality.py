@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.times import iso_instant, whole_seconds
 from quarry.plans import ingest
+from quarry.plans.collections import iso_utc_sql, seconds_between_sql
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -140,3 +141,63 @@ def session_docs_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_landing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _union([landing_latency(read_table(spark, sf_dir, name), name, own)
                    for name, own in OWN_TIME.items()])
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+def _quality_sql(table: str, key: str, required) -> str:
+    missing = " OR ".join(f"{c} IS NULL" for c in required)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows, count(DISTINCT {key}) AS distinct_keys,
+  (SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
+  count(*) - count(DISTINCT doc_seq) AS redelivered_rows,
+  count(*) FILTER (WHERE {missing}) AS missing_required
+FROM {table}"""
+
+
+COLLECTION_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    _quality_sql(c.source, c.key, c.landed_required) for c in ingest.COLLECTIONS)
+
+
+def _reconcile_sql(table: str, key: str, required_text, required_time) -> str:
+    checks = [f"{c} IS NULL" for c in required_text] + [
+        f"{iso} IS NULL" for iso in (iso_utc_sql(c) for c in required_time)]
+    bad = " OR ".join(checks)
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS source_rows,
+       count(*) AS distinct_keys, count(*) FILTER (WHERE NOT ({bad})) AS written_rows,
+       count(*) FILTER (WHERE {bad}) AS quarantined_rows
+FROM (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY doc_seq) = 1)"""
+
+
+_TIME_FIELDS = {"start_time", "end_time", "timestamp", "created_at", "updated_at", "last_updated",
+                "submitted_at"}
+
+INGEST_RECONCILE_SQL = "\nUNION ALL\n".join(
+    _reconcile_sql(c.source, c.key, [x for x in c.landed_required if x not in _TIME_FIELDS],
+                   [x for x in c.landed_required if x in _TIME_FIELDS])
+    for c in ingest.COLLECTIONS)
+
+
+def _latency_sql(table: str, own: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(landed_at AS DATE) AS landing_date, count(*) AS documents,
+       count(*) FILTER (WHERE latency > 86400) AS late, max(latency) AS max_latency_seconds
+FROM (SELECT DISTINCT doc_seq, landed_at,
+             {seconds_between_sql(iso_utc_sql(own), 'landed_at')} AS latency
+      FROM {table} WHERE {iso_utc_sql(own)} IS NOT NULL)
+GROUP BY ALL"""
+
+
+DOCUMENT_LANDING_LATENCY_SQL = "\nUNION ALL\n".join(
+    _latency_sql(t, own) for t, own in OWN_TIME.items())
+
+SESSION_DOCS_VALIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (doc_seq) doc_seq, session_id, user_id,
+                  {iso_utc_sql('start_time')} AS s, {iso_utc_sql('end_time')} AS e
+           FROM session_docs)
+SELECT doc_seq, session_id,
+       CASE WHEN user_id IS NULL THEN 'missing_user' WHEN s IS NULL THEN 'missing_start'
+            WHEN e IS NULL THEN 'missing_end' WHEN e < s THEN 'end_before_start' END AS reason
+FROM d
+WHERE user_id IS NULL OR s IS NULL OR e IS NULL OR e < s"""

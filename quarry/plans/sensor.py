@@ -270,3 +270,58 @@ def sensor_in_out_daily_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sensor_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hourly_profile(read_table(spark, sf_dir, "sensor_readings"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Over the landed table registered as a view named sensor_readings.
+
+_NOTED = "strptime(noted_date, '%d-%m-%Y %H:%M')"
+_BOUNDS_CTE = """
+bounds AS (
+  SELECT quantile_cont(temp, 0.05) AS p05, quantile_cont(temp, 0.95) AS p95
+  FROM sensor_readings WHERE out_in = 'In' AND temp IS NOT NULL)"""
+_CLEANED_CTE = f"""{_BOUNDS_CTE},
+cleaned AS (
+  SELECT id, room_id, CAST({_NOTED} AS DATE) AS noted_date, temp, out_in
+  FROM sensor_readings, bounds
+  WHERE out_in = 'In' AND temp BETWEEN bounds.p05 AND bounds.p95)"""
+
+SENSOR_PERCENTILE_BOUNDS_SQL = """
+SELECT count(*) AS n, quantile_cont(temp, 0.05) AS p05, quantile_cont(temp, 0.95) AS p95
+FROM sensor_readings WHERE out_in = 'In' AND temp IS NOT NULL"""
+
+CLEAN_SENSOR_READINGS_SQL = f"""
+WITH {_CLEANED_CTE}
+SELECT id, room_id, noted_date, temp, out_in FROM cleaned"""
+
+SENSOR_DAILY_MEAN_SQL = f"""
+WITH {_CLEANED_CTE}
+SELECT noted_date, avg(temp) AS mean_temp, count(*) AS readings FROM cleaned GROUP BY noted_date"""
+
+SENSOR_DAILY_EXTREMES_SQL = f"""
+WITH {_CLEANED_CTE},
+m AS (SELECT noted_date, avg(temp) AS temp FROM cleaned GROUP BY noted_date),
+hot AS (SELECT 'hot' AS type, CAST(row_number() OVER (ORDER BY temp DESC, noted_date) AS INTEGER) AS rank,
+               noted_date, temp FROM m),
+cold AS (SELECT 'cold' AS type, CAST(row_number() OVER (ORDER BY temp ASC, noted_date) AS INTEGER) AS rank,
+                noted_date, temp FROM m)
+SELECT * FROM hot WHERE rank <= 5 UNION ALL SELECT * FROM cold WHERE rank <= 5"""
+
+SENSOR_ROOM_DAILY_STATS_SQL = f"""
+SELECT room_id, CAST({_NOTED} AS DATE) AS reading_date, count(*) AS readings,
+       min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS mean_temp
+FROM sensor_readings WHERE temp IS NOT NULL GROUP BY ALL"""
+
+SENSOR_IN_OUT_DAILY_GAP_SQL = f"""
+WITH d AS (
+  SELECT CAST({_NOTED} AS DATE) AS reading_date,
+         avg(temp) FILTER (WHERE out_in = 'In') AS in_mean,
+         avg(temp) FILTER (WHERE out_in = 'Out') AS out_mean,
+         count(*) FILTER (WHERE out_in = 'In') AS in_readings,
+         count(*) FILTER (WHERE out_in = 'Out') AS out_readings
+  FROM sensor_readings WHERE temp IS NOT NULL AND out_in IN ('In', 'Out') GROUP BY 1)
+SELECT reading_date, in_mean, out_mean, in_mean - out_mean AS gap, in_readings, out_readings FROM d"""
+
+SENSOR_HOURLY_PROFILE_SQL = f"""
+SELECT room_id, CAST(hour({_NOTED}) AS INTEGER) AS hour, count(*) AS readings, avg(temp) AS mean_temp
+FROM sensor_readings WHERE temp IS NOT NULL AND out_in = 'In' GROUP BY ALL"""

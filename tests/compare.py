@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 LANDED = ("sensor_readings", "event_docs", "session_docs", "ticket_docs", "route_docs",
           "review_docs", "pet_docs", "food_docs", "roster_docs")
@@ -22,6 +23,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return _norm(v.asDict())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
