@@ -9,7 +9,7 @@ tasks: no shuffle is needed to flatten.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,13 +204,13 @@ def write_flat_table(spark: SparkSession, flat: DataFrame, name: str, root: str)
 
 def flatten_pet_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten pet_docs and replace table flat_pets."""
-    flat = flatten_pets(read_table(spark, sf_dir, "pet_docs"), datetime.utcnow())
+    flat = flatten_pets(read_table(spark, sf_dir, "pet_docs"), datetime.now(timezone.utc).replace(tzinfo=None))
     return write_flat_table(spark, flat, "flat_pets", warehouse_root(spark))
 
 
 def flatten_food_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten food_docs and replace table flat_foods."""
-    flat = flatten_foods(read_table(spark, sf_dir, "food_docs"), datetime.utcnow())
+    flat = flatten_foods(read_table(spark, sf_dir, "food_docs"), datetime.now(timezone.utc).replace(tzinfo=None))
     return write_flat_table(spark, flat, "flat_foods", warehouse_root(spark))
 
 

@@ -56,10 +56,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream of landed table ``name`` (Parquet files matching ``name.parquet``
-    in ``folder``) with its declared schema."""
+    """Stream of landed table ``name`` with its declared schema: the Parquet
+    files in ``folder`` named ``name.parquet`` or ``name<suffix>.parquet``
+    (later landings), picked up as they arrive."""
     apply_session_settings(spark)
-    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -174,7 +175,7 @@ def bad_event_deltas(stream: DataFrame) -> DataFrame:
     versions = stream.select(
         "event_id", "doc_seq",
         F.to_date(iso_instant("timestamp")).alias("event_date"),
-        coll.is_bad_event().cast("int").alias("bad"))
+        F.coalesce(coll.is_bad_event(), F.lit(False)).cast("int").alias("bad"))
     return versions.groupBy("event_id").applyInPandasWithState(
         _track_versions, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
 
