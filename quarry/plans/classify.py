@@ -1,13 +1,17 @@
 """Score pending reviews by their likelihood of rejection.
 
 Learns from reviews that moderators already decided (approved = 0,
-rejected = 1) with a Spark ML pipeline: review text is tokenised and hashed
-into a fixed-width term vector (``HashingTF``: no vocabulary to collect on the
-driver, width independent of data size) and IDF-weighted; moderation flags,
-rating and text length are added as numeric features, and a logistic
-regression is fitted with distributed gradient steps.  Rejected reviews are
-rarer than approved ones, so each class is weighted by its inverse
-frequency.  The fitted pipeline then scores every pending review.
+rejected = 1) with a Spark ML pipeline: moderation flags, rating and text
+length are numeric features and a logistic regression is fitted with
+distributed gradient steps.  Rejected reviews are rarer than approved ones,
+so each class is weighted by its inverse frequency.  The fitted pipeline
+then scores every pending review.
+
+Review words can be added (``text=True``): the text is tokenised and hashed
+into a fixed-width term vector (``HashingTF``: no vocabulary collected on the
+driver, width independent of data size) and IDF-weighted.  On held-out
+moderated reviews the words lowered the ranking quality, so they are off by
+default.
 """
 
 from __future__ import annotations
@@ -42,13 +46,19 @@ def review_features(reviews: DataFrame) -> DataFrame:
         (F.col("moderation_status") == "rejected").cast("double").alias("label"))
 
 
-def _pipeline() -> Pipeline:
-    numeric = ["rating_value", "rating_missing", "log_chars", *[f"flag_{f}" for f in FLAG_VALUES]]
+NUMERIC_FEATURES = ["rating_value", "rating_missing", "log_chars", *[f"flag_{f}" for f in FLAG_VALUES]]
+
+
+def _pipeline(text: bool = False) -> Pipeline:
+    stages, inputs = [], list(NUMERIC_FEATURES)
+    if text:
+        stages = [RegexTokenizer(inputCol="text", outputCol="tokens", pattern="\\W+", minTokenLength=2),
+                  HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_FEATURES),
+                  IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)]
+        inputs = ["tfidf", *inputs]
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern="\\W+", minTokenLength=2),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", *numeric], outputCol="features"),
+        *stages,
+        VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            maxIter=50, regParam=0.01, elasticNetParam=0.0),
     ])
@@ -63,8 +73,8 @@ def with_class_weights(decided: DataFrame) -> DataFrame:
                               .otherwise(F.lit(w.get(0.0, 1.0))))
 
 
-def fit(decided: DataFrame) -> PipelineModel:
-    return _pipeline().fit(with_class_weights(decided))
+def fit(decided: DataFrame, text: bool = False) -> PipelineModel:
+    return _pipeline(text).fit(with_class_weights(decided))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -74,10 +84,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          (F.col("prediction") == 1.0).alias("predicted_rejected"))
 
 
-def rejection_scores(reviews: DataFrame) -> DataFrame:
+def rejection_scores(reviews: DataFrame, text: bool = False) -> DataFrame:
     """Fit on decided reviews, score pending ones."""
     feats = review_features(reviews)
-    model = fit(feats.where(F.col("moderation_status").isin(*DECIDED)))
+    model = fit(feats.where(F.col("moderation_status").isin(*DECIDED)), text)
     return score(model, feats.where(F.col("moderation_status") == PENDING))
 
 
