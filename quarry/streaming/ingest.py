@@ -12,10 +12,13 @@ idempotent, so a batch replayed after a failure changes nothing twice:
   buckets a batch touches are read and rewritten.
 - **De-duplication** appends a batch's first rows per key minus the keys
   already in the output (anti-join on the touched buckets).
-- **Bad events per day** track each event's current version in the stream
-  state store (``applyInPandasWithState``), emit count deltas when a version
-  changes, and write each batch's deltas under its batch id (overwrite), so a
-  replayed batch rewrites the same deltas instead of adding them again.
+- **Bad events per day** keep each event's current version in a table
+  bucketed by event id; a batch rewrites the touched buckets, each changed
+  row remembering the version it replaced and the batch id.  The batch's
+  count deltas are derived from those rows and written under the batch id
+  (overwrite), so a replayed batch - whether or not its first attempt got
+  as far as the version table - rewrites the same deltas instead of adding
+  them again.  Totals are refreshed only for the dates a batch touched.
 - **Sensor daily means** are a native streaming aggregation in update mode;
   each batch upserts the changed (room, day) aggregates.
 
@@ -26,17 +29,12 @@ same checkpoint, and each target has exactly one checkpoint.
 from __future__ import annotations
 
 import os
-import sys
 import uuid
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructField, StructType, LongType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from quarry.functions.times import iso_instant, local_minute_date
 from quarry.operators.dedupe import first_per_key, last_per_key
@@ -49,10 +47,6 @@ from quarry.sources import schemas
 
 VERSION = "doc_seq"
 
-# Ship this module's functions (the state function) to Python workers by
-# value, so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -148,59 +142,100 @@ def start_dedupe_stream(spark: SparkSession, stream: DataFrame, name: str, path:
 
 # ---------------------------------------------------------- bad events daily
 
-VERSION_STATE = "doc_seq long, event_date date, bad int"
-DELTA_SCHEMA = "event_date date, d_events long, d_bad long"
-
-
-def _track_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an event's current (highest doc_seq) version; emit count deltas on change."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    newest = rows.loc[rows["doc_seq"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["doc_seq"]:
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append({"event_date": old[1], "d_events": -1, "d_bad": -int(old[2])})
-    new_date = newest["event_date"]
-    new_date = None if pd.isna(new_date) else new_date
-    if new_date is not None:
-        out.append({"event_date": new_date, "d_events": 1, "d_bad": int(newest["bad"])})
-    state.update((int(newest["doc_seq"]), new_date, int(newest["bad"])))
-    if out:
-        yield pd.DataFrame(out, columns=["event_date", "d_events", "d_bad"])
-
-
-def bad_event_deltas(stream: DataFrame) -> DataFrame:
-    versions = stream.select(
+EVENT_VERSIONS_SCHEMA = StructType([
+    StructField("event_id", schemas.STR), StructField("doc_seq", LongType()),
+    StructField("event_date", DateType()), StructField("bad", LongType()),
+    StructField("replaced", BooleanType()), StructField("prev_date", DateType()),
+    StructField("prev_bad", LongType()), StructField("last_batch", LongType())])
+
+
+def _apply_versions(stored: DataFrame, latest: DataFrame, batch_id: int) -> DataFrame:
+    """New content of the touched buckets of the version table.
+
+    A batch's row wins when its doc_seq is higher than the stored one; the
+    row then records the version it replaced and the batch id.  A row that
+    already carries this batch id was written by an earlier attempt of the
+    same batch and is kept as it is, so a replay recomputes the same deltas.
+    """
+    s, n = stored.alias("s"), latest.alias("n")
+    joined = s.join(n, F.col("s.event_id") == F.col("n.event_id"), "full_outer")
+    seen = F.col("s.event_id").isNotNull()
+    redo = seen & (F.col("s.last_batch") == F.lit(batch_id))
+    apply = (F.col("n.event_id").isNotNull() & ~F.coalesce(redo, F.lit(False))
+             & (~seen | (F.col("n.doc_seq") > F.col("s.doc_seq"))))
+
+    def pick(new, old):
+        return F.when(apply, new).otherwise(old)
+
+    return joined.select(
+        F.coalesce("s.event_id", "n.event_id").alias("event_id"),
+        pick(F.col("n.doc_seq"), F.col("s.doc_seq")).alias("doc_seq"),
+        pick(F.col("n.event_date"), F.col("s.event_date")).alias("event_date"),
+        pick(F.col("n.bad"), F.col("s.bad")).alias("bad"),
+        pick(seen, F.col("s.replaced")).alias("replaced"),
+        pick(F.col("s.event_date"), F.col("s.prev_date")).alias("prev_date"),
+        pick(F.col("s.bad"), F.col("s.prev_bad")).alias("prev_bad"),
+        pick(F.lit(batch_id).cast("long"), F.col("s.last_batch")).alias("last_batch"),
+        F.coalesce("s.bucket", "n.bucket").alias(tables.BUCKET))
+
+
+def _batch_deltas(versions: DataFrame, batch_id: int) -> DataFrame:
+    """Per date: change of event and bad-event counts made by batch ``batch_id``."""
+    changed = versions.where(F.col("last_batch") == F.lit(batch_id))
+    plus = changed.select("event_date", F.lit(1).cast("long").alias("d_events"),
+                          F.col("bad").alias("d_bad"))
+    minus = changed.where("replaced").select(F.col("prev_date").alias("event_date"),
+                                             F.lit(-1).cast("long").alias("d_events"),
+                                             (-F.col("prev_bad")).alias("d_bad"))
+    return (plus.unionByName(minus).where(F.col("event_date").isNotNull())
+            .groupBy("event_date").agg(F.sum("d_events").alias("d_events"),
+                                       F.sum("d_bad").alias("d_bad")))
+
+
+def bad_events_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str,
+                     root: str, buckets: int) -> None:
+    """Apply one micro-batch of event landings to the version table, write the
+    batch's count deltas, then refresh the totals of the dates it touched."""
+    latest = last_per_key(batch.select(
         "event_id", "doc_seq",
         F.to_date(iso_instant("timestamp")).alias("event_date"),
-        F.coalesce(coll.is_bad_event(), F.lit(False)).cast("int").alias("bad"))
-    return versions.groupBy("event_id").applyInPandasWithState(
-        _track_versions, DELTA_SCHEMA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+        F.coalesce(coll.is_bad_event(), F.lit(False)).cast("long").alias("bad")),
+        ["event_id"], "doc_seq")
+    latest = tables.with_bucket(latest, ["event_id"], buckets)
+    touched = [r[0] for r in latest.select(tables.BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
+    merged = _apply_versions(stored, latest, batch_id)
+    checkpoint_root(spark)
+    # The merged buckets are read back from the checkpoint, never from the
+    # files the overwrite replaces.
+    merged = merged.checkpoint(eager=True)
+    tables.overwrite_partitions(spark, merged, name)
+    deltas = _batch_deltas(merged, batch_id)
+    deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+    dates = [r[0] for r in spark.read.parquet(f"{root}/deltas/batch={batch_id}")
+             .select("event_date").collect()]
+    if not dates:
+        return
+    totals = (spark.read.parquet(f"{root}/deltas").where(F.col("event_date").isin(dates))
+              .groupBy("event_date").agg(F.sum("d_bad").alias("bad_events"),
+                                         F.sum("d_events").alias("events")))
+    (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(f"{root}/daily"))
 
 
 def start_bad_events_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                            once: bool = True):
-    """Per-batch deltas go to ``root/deltas/batch=<id>``; after each batch the
-    totals of the dates it touched are recomputed into ``root/daily``."""
-    deltas_path, daily_path = f"{root}/deltas", f"{root}/daily"
+                            name: str = "event_versions", buckets: int = 16, once: bool = True):
+    """Maintain bad-event counts per day under ``root/daily``; event versions
+    live in table ``name`` (bucketed by event id), per-batch deltas under
+    ``root/deltas/batch=<id>``."""
+    tables.ensure_bucketed_table(spark, name, f"{root}/versions", EVENT_VERSIONS_SCHEMA, buckets)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        per_date = batch.groupBy("event_date").agg(F.sum("d_events").alias("d_events"),
-                                                   F.sum("d_bad").alias("d_bad"))
-        per_date.write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_id}")
-        touched = [r[0] for r in per_date.select("event_date").collect()]
-        if not touched:
-            return
-        spark_ = batch.sparkSession
-        totals = (spark_.read.parquet(deltas_path).where(F.col("event_date").isin(touched))
-                  .groupBy("event_date").agg(F.sum("d_bad").alias("bad_events"),
-                                             F.sum("d_events").alias("events")))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(daily_path))
-
-    return _run(bad_event_deltas(stream), handler, checkpoint, once)
+        bad_events_batch(batch.sparkSession, batch, batch_id, name, root, buckets)
+
+    return _run(stream, handler, checkpoint, once)
 
 
 def read_bad_events_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -143,3 +143,29 @@ def test_sensor_means_stream_restart(spark, odd):
 
     _two_runs(spark, odd, "sensor_readings", None, start)
     assert_same(streams.read_sensor_means(spark, name), duck(odd), SENSOR_MEANS_SQL)
+
+
+def test_replayed_batches_count_once(spark, odd):
+    """A batch applied again after a failure (same batch id) changes nothing."""
+    from pyspark.sql import functions as F
+    from quarry.sinks import tables
+    from quarry.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    name = "test_replay_versions"
+    tables.ensure_bucketed_table(spark, name, f"{root}/versions", streams.EVENT_VERSIONS_SCHEMA, 4)
+    docs = read_table(spark, odd, "event_docs")
+    split = docs.approxQuantile("doc_seq", [0.5], 0.0)[0]
+    first, rest = docs.where(F.col("doc_seq") <= split), docs.where(F.col("doc_seq") > split)
+    for batch_id, batch in ((0, first), (0, first), (1, rest), (1, rest)):
+        streams.bad_events_batch(spark, batch, batch_id, name, root, 4)
+    assert_same(streams.read_bad_events_daily(spark, root), duck(odd), BAD_EVENTS_DAILY_SQL)
+
+    upsert_root = tempfile.mkdtemp(prefix="stream-root-")
+    target = "test_replay_events"
+    c = ingest.EVENTS
+    tables.ensure_bucketed_table(spark, target, f"{upsert_root}/t", streams.stream_table_schema(c), 4)
+    for batch_id, batch in ((0, first), (0, first), (1, rest), (1, rest)):
+        streams.upsert_batch(spark, batch, batch_id, c, target, upsert_root, 4)
+    assert_same(spark.table(target).select("event_id", "timestamp", "event_type", "details"),
+                duck(odd), LATEST_EVENTS_SQL)
