@@ -40,3 +40,23 @@ def row_number_global(df: DataFrame, order: Sequence[Column], name: str = "rank"
     numbered = sorted_rows.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long")).drop(
         "_mid", "_part", "_pos", "_offset")
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
+                    tie_breaker: Sequence[str], name: str = "rank", salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` with their 1-based rank.
+
+    A window over the whole group would sort a hot group (one manufacturer
+    or country holding a third of the rows) in one task.  Instead each group
+    is first split into ``salts`` sub-groups by a hash of ``tie_breaker``
+    (columns that make ``order`` total); every sub-group keeps its own top
+    ``k``, and the final ranking sorts at most ``k * salts`` rows per group.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tie_breaker]), F.lit(salts))
+    salted = df.withColumn("_salt", salt)
+    first = Window.partitionBy(*groups, "_salt").orderBy(*order)
+    candidates = (salted.withColumn("_r", F.row_number().over(first))
+                  .where(F.col("_r") <= k).drop("_r", "_salt"))
+    final = Window.partitionBy(*groups).orderBy(*order)
+    return (candidates.withColumn(name, F.row_number().over(final).cast("int"))
+            .where(F.col(name) <= k))

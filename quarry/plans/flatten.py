@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.rank import top_k_per_group
 from quarry.session import warehouse_root
 from quarry.sinks import tables
 from quarry.sources import schemas
@@ -152,14 +153,12 @@ def food_preview(flat: DataFrame, n: int = 3) -> DataFrame:
 
 
 def food_calorie_ranking(flat: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` foods by total calories per manufacturer."""
-    from pyspark.sql.window import Window
-    w = Window.partitionBy("manufacturer").orderBy(F.desc("calories_total"), "doc_id", "food_index")
-    ranked = (flat.where(F.col("calories_total").isNotNull())
-              .select("manufacturer", "doc_id", "food_index", "food_name", "calories_total")
-              .withColumn("rank", F.row_number().over(w).cast("int")))
-    return ranked.where(F.col("rank") <= k).select(
-        "manufacturer", "rank", "doc_id", "food_index", "food_name", "calories_total")
+    """Top ``k`` foods by total calories per manufacturer (ties: doc_id, food_index)."""
+    order = [F.desc("calories_total"), F.asc("doc_id"), F.asc("food_index")]
+    rows = (flat.where(F.col("calories_total").isNotNull())
+            .select("manufacturer", "doc_id", "food_index", "food_name", "calories_total"))
+    ranked = top_k_per_group(rows, ["manufacturer"], order, k, ["doc_id", "food_index"])
+    return ranked.select("manufacturer", "rank", "doc_id", "food_index", "food_name", "calories_total")
 
 
 # ------------------------------------------------------------ rosters (JSON)
@@ -178,12 +177,11 @@ def flatten_roster(docs: DataFrame, json_col: str = "json_text") -> DataFrame:
 
 def roster_goal_leaders(players: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` players per country by total goals (ties: lower player_id)."""
-    from pyspark.sql.window import Window
-    w = Window.partitionBy("country").orderBy(F.desc("goals_total"), "player_id")
-    ranked = (players.where(F.col("goals_total").isNotNull())
-              .select("country", "player_id", "name", "goals_total")
-              .withColumn("rank", F.row_number().over(w).cast("int")))
-    return ranked.where(F.col("rank") <= k).select("country", "rank", "player_id", "name", "goals_total")
+    order = [F.desc("goals_total"), F.asc("player_id")]
+    rows = (players.where(F.col("goals_total").isNotNull())
+            .select("country", "player_id", "name", "goals_total"))
+    ranked = top_k_per_group(rows, ["country"], order, k, ["player_id"])
+    return ranked.select("country", "rank", "player_id", "name", "goals_total")
 
 
 # ------------------------------------------------------------------- jobs
