@@ -18,7 +18,7 @@ from quarry.operators.rank import top_k_per_group
 from quarry.session import warehouse_root
 from quarry.sinks import tables
 from quarry.sources import schemas
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_multiline_json, read_table
 
 JSON_OPTIONS = {"mode": "FAILFAST"}
 # Keep blanks around element text (a trailing blank in a name is data) and
@@ -175,6 +175,19 @@ def flatten_roster(docs: DataFrame, json_col: str = "json_text") -> DataFrame:
         F.when(F.col("goals").isNotNull(), total).alias("goals_total"))
 
 
+def roster_players_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Players of roster documents stored as multi-line JSON files (one document
+    per file), typed as ``flatten_roster``; ``doc_id`` is the file's path."""
+    docs = read_multiline_json(spark, path, schemas.ROSTER_DOCUMENT)
+    players = docs.select(F.col("_metadata.file_path").alias("doc_id"), F.inline("players"))
+    total = F.aggregate("goals", F.lit(0).cast("long"),
+                        lambda acc, g: acc + F.coalesce(g, F.lit(0)).cast("long"))
+    return players.select(
+        "doc_id", F.col("id").alias("player_id"), "name", "country", "age",
+        "position", "goals", "achievements",
+        F.when(F.col("goals").isNotNull(), total).alias("goals_total"))
+
+
 def roster_goal_leaders(players: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` players per country by total goals (ties: lower player_id)."""
     order = [F.desc("goals_total"), F.asc("player_id")]

@@ -75,3 +75,17 @@ def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a sensor CSV export (header, original column names) with a declared schema."""
     raw = (spark.read.option("header", True).schema(schemas.SENSOR_CSV).csv(path))
     return raw.withColumnsRenamed({"room_id/id": "room_id", "out/in": "out_in"})
+
+
+def read_multiline_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON files that each hold one (possibly pretty-printed) document."""
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+
+
+def read_xml_elements(spark: SparkSession, path: str, row_tag: str, schema: StructType) -> DataFrame:
+    """Read XML files as one row per ``row_tag`` element, leaves as declared in ``schema``.
+
+    Surrounding blanks in element text are kept and malformed files fail the read.
+    """
+    return (spark.read.format("xml").schema(schema).option("rowTag", row_tag)
+            .option("ignoreSurroundingSpaces", "false").option("mode", "FAILFAST").load(path))

@@ -49,15 +49,17 @@ VERSION = "doc_seq"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
-                files_per_batch: int | None = None) -> DataFrame:
-    """Stream of landed table ``name`` with its declared schema: the Parquet
-    files in ``folder`` named ``name.parquet`` or ``name<suffix>.parquet``
-    (later landings), picked up as they arrive."""
+                files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream of landed table ``name`` with its declared schema: the files in
+    ``folder`` named ``name.<fmt>`` or ``name<suffix>.<fmt>`` (later
+    landings), picked up as they arrive.  ``fmt`` is ``parquet`` or ``json``
+    (JSON lines, one document per line, as a document store exports them)."""
     apply_session_settings(spark)
-    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = (spark.readStream.schema(schemas.LANDED[name]).format(fmt)
+              .option("pathGlobFilter", f"{name}*.{fmt}"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 def _now() -> datetime:

@@ -156,3 +156,26 @@ def test_flatten_roster_and_leaders(spark, folder):
 def test_flatten_row_counts(spark, folder):
     got = {r.table_name: r.row_count for r in flatten.flatten_row_counts(spark, folder).collect()}
     assert got == {"flat_pets": len(_pets(folder)), "flat_foods": len(_foods(folder))}
+
+
+def test_roster_files_round_trip(spark, folder, tmp_path):
+    """Each roster document written as its own pretty-printed file reads back to the same players."""
+    docs = _docs(folder, "roster_docs")
+    for d in docs:
+        (tmp_path / f"roster_{d['doc_id']}.json").write_text(d["json_text"], encoding="utf-8")
+    got = sorted(tuple(r)[1:] for r in flatten.roster_players_from_files(spark, str(tmp_path)).collect())
+    assert got == sorted(p[1:] for p in _players(folder))
+
+
+def test_xml_file_reader_matches_column_parse(spark, folder, tmp_path):
+    """Food documents written as XML files read back, per food element, as the column parse does."""
+    from quarry.sources import schemas
+    from quarry.sources.tables import read_xml_elements
+
+    docs = _docs(folder, "food_docs")
+    for d in docs:
+        (tmp_path / f"food_{d['doc_id']}.xml").write_text(d["xml_data"], encoding="utf-8")
+    rows = read_xml_elements(spark, str(tmp_path), "food", schemas.FOOD_ELEMENT)
+    got = sorted((r["name"], r["mfr"]) for r in rows.collect())
+    want = sorted((f["food_name"], f["manufacturer"]) for f in _foods(folder))
+    assert got == want

@@ -169,3 +169,20 @@ def test_replayed_batches_count_once(spark, odd):
         streams.upsert_batch(spark, batch, batch_id, c, target, upsert_root, 4)
     assert_same(spark.table(target).select("event_id", "timestamp", "event_type", "details"),
                 duck(odd), LATEST_EVENTS_SQL)
+
+
+def test_upsert_stream_from_json_lines(spark, odd):
+    """Sessions landed as JSON-lines exports stream into the same table as Parquet landings."""
+    table = pq.read_table(os.path.join(odd, "session_docs.parquet")).sort_by("doc_seq").to_pandas()
+    landing = tempfile.mkdtemp(prefix="landing-json-")
+    half = len(table) // 2
+    for i, part in enumerate((table.iloc[:half], table.iloc[half:])):
+        part.to_json(os.path.join(landing, f"session_docs-{i:02d}.json"), orient="records",
+                     lines=True, date_format="iso", force_ascii=False)
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    name = "test_stream_sessions_json"
+    streams.start_upsert_stream(spark, streams.read_stream(spark, landing, "session_docs", 1, fmt="json"),
+                                ingest.SESSIONS, name, root, tempfile.mkdtemp(prefix="stream-ck-"))
+    columns = ["session_id", "user_id", "start_time", "end_time", "route_points", "device",
+               "driver_actions"]
+    assert_same(spark.table(name).select(*columns), duck(odd), LATEST_SESSIONS_SQL)
