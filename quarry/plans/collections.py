@@ -100,9 +100,9 @@ def reviews(docs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
                        & F.col("submitted_at").isNotNull())
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- independent SQL (DuckDB)
 # The same ingest rules in plain SQL over the landed tables registered as
-# views under their own names; the report modules build their reference
+# views under their own names; the report modules build their independent
 # queries on these common table expressions.
 
 def iso_utc_sql(col: str) -> str:

@@ -251,7 +251,7 @@ def sync_all_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- independent SQL (DuckDB)
 # One full read of each collection into an empty table at SYNC_RUN_TS.
 
 _RUN = f"TIMESTAMP '{SYNC_RUN_TS.isoformat(sep=' ')}'"

@@ -143,7 +143,7 @@ def document_landing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
                    for name, own in OWN_TIME.items()])
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- independent SQL (DuckDB)
 
 def _quality_sql(table: str, key: str, required) -> str:
     missing = " OR ".join(f"{c} IS NULL" for c in required)

@@ -347,7 +347,7 @@ def export_sessions_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_json_text(spark, out, EXPORT_SCHEMA)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- independent SQL (DuckDB)
 
 _S, _E, _T = coll.INGESTED_SESSIONS_SQL, coll.INGESTED_EVENTS_SQL, coll.INGESTED_TICKETS_SQL
 _R, _V = coll.INGESTED_ROUTES_SQL, coll.INGESTED_REVIEWS_SQL

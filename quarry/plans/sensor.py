@@ -95,30 +95,39 @@ CLEANED_CSV_SCHEMA = StructType([f for f in schemas.WEATHER_CLEANED.fields if f.
 
 
 def transform_readings(readings: DataFrame, cleaned_dir: str, extremes_dir: str,
-                       k: int = 5) -> tuple[DataFrame, DataFrame]:
+                       k: int = 5) -> None:
     """Clean readings, write them as a header CSV folder, and write the
     ``2k`` extremes as one CSV file (hot by rank, then cold by rank).
 
-    The cleaned frame is persisted so the extremes reuse it without a second
-    read of the source.
+    The cleaned rows are persisted, so the extremes reuse them without a
+    second read of the source.  The extremes are at most ``2k`` rows, so one
+    output partition is safe.
     """
     cleaned = clean_readings(readings).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (cleaned.write.mode("overwrite").option("header", True)
          .option("dateFormat", "yyyy-MM-dd").csv(cleaned_dir))
-        # 2k rows: small by construction, so they are kept as a local frame
-        # that stays valid after the cleaned rows are released.
-        extremes = daily_extremes(cleaned, k)
-        rows = extremes.collect()
-        ordered = cleaned.sparkSession.createDataFrame(rows, extremes.schema)
-        (ordered.coalesce(1)
+        (daily_extremes(cleaned, k).coalesce(1)
          .sortWithinPartitions(F.when(F.col("type") == "hot", 0).otherwise(1), "rank")
          .select("noted_date", "temp", "type")
          .write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
          .csv(extremes_dir))
     finally:
         cleaned.unpersist()
-    return ordered, cleaned
+
+
+EXTREMES_CSV_SCHEMA = "noted_date date, temp double, type string"
+
+
+def read_extremes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The extremes file with each row's rank taken from its position in the file."""
+    rows = (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
+            .schema(EXTREMES_CSV_SCHEMA).csv(path)
+            # One small file: scan order is file order.
+            .withColumn("_pos", F.monotonically_increasing_id()))
+    # At most 2k rows: one small window per type.
+    rank = F.row_number().over(Window.partitionBy("type").orderBy("_pos")).cast("int")
+    return rows.select("type", rank.alias("rank"), "noted_date", "temp")
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -220,10 +229,10 @@ def clean_sensor_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sensor_daily_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the transform job into a fresh folder and return the extremes file's rows."""
     out = run_folder(spark, "sensor_transform")
-    extremes, _ = transform_readings(read_table(spark, sf_dir, "sensor_readings"),
-                                     f"{out}/cleaned", f"{out}/extremes")
-    return extremes
+    transform_readings(read_table(spark, sf_dir, "sensor_readings"), f"{out}/cleaned", f"{out}/extremes")
+    return read_extremes_csv(spark, f"{out}/extremes")
 
 
 def sensor_daily_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -272,7 +281,7 @@ def sensor_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hourly_profile(read_table(spark, sf_dir, "sensor_readings"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ---------------------------------------------- independent SQL (DuckDB)
 # Over the landed table registered as a view named sensor_readings.
 
 _NOTED = "strptime(noted_date, '%d-%m-%Y %H:%M')"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with rows from DuckDB reference SQL."""
+"""Compare a Spark result with rows from independent DuckDB SQL."""
 
 from __future__ import annotations
 
