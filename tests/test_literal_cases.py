@@ -131,3 +131,21 @@ def test_activity_mart_fan_out_case(spark):
     quiet = marts.delivery_activity(sessions, events.where(F.col("event_type") == "click"), "2026-02-14").first()
     assert (quiet.deliveries_count, quiet.delayed_or_failed_deliveries, quiet.night_deliveries_count) == (2, 0, 1)
     assert quiet.activity_date == date(2026, 2, 14)
+
+
+def test_daily_extremes_ties_go_to_earlier_date(spark):
+    from quarry.plans import sensor
+    means = [(date(2018, 9, 30), 34.0), (date(2018, 9, 22), 34.0), (date(2018, 10, 11), 34.0),
+             (date(2018, 9, 29), 33.7875), (date(2018, 10, 12), 33.48979591836735),
+             (date(2018, 9, 6), 27.411167512690355), (date(2018, 9, 5), 27.88888888888889),
+             (date(2018, 12, 4), 28.119230769230768), (date(2018, 12, 6), 28.267123287671232),
+             (date(2018, 11, 27), 28.448275862068964), (date(2018, 10, 1), 30.0)]
+    cleaned = spark.createDataFrame(means, "noted_date date, temp double")
+    got = [(r.type, r.rank, r.noted_date) for r in
+           sensor.daily_extremes(cleaned).orderBy(F.desc("type"), "rank").collect()]
+    assert got == [("hot", 1, date(2018, 9, 22)), ("hot", 2, date(2018, 9, 30)),
+                   ("hot", 3, date(2018, 10, 11)), ("hot", 4, date(2018, 9, 29)),
+                   ("hot", 5, date(2018, 10, 12)),
+                   ("cold", 1, date(2018, 9, 6)), ("cold", 2, date(2018, 9, 5)),
+                   ("cold", 3, date(2018, 12, 4)), ("cold", 4, date(2018, 12, 6)),
+                   ("cold", 5, date(2018, 11, 27))]

@@ -123,3 +123,29 @@ def test_ingest_same_run_twice_changes_only_updated_at(spark, sf001):
     ingest.ingest(spark, docs, ingest.SESSIONS, root, datetime(2026, 1, 2), buckets=4)
     second = ingest.raw_table(spark, ingest.SESSIONS).drop("updated_at").collect()
     assert sorted(map(str, first)) == sorted(map(str, second))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_export_sessions_json_round_trip(spark, request, folder):
+    import json
+    from quarry.plans import reports
+
+    path = request.getfixturevalue(folder)
+    docs = pq.read_table(os.path.join(path, "session_docs.parquet")).to_pylist()
+    first = {}
+    for d in sorted(docs, key=lambda d: d["doc_seq"]):
+        first.setdefault(d["session_id"], d)
+    kept = [d for d in first.values() if d["user_id"] is not None and d["start_time"] is not None
+            and d["end_time"] is not None]
+
+    def dump(v):
+        if v is None:
+            return None
+        if isinstance(v, dict):
+            v = {k: x for k, x in v.items() if x is not None}
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    want = sorted((d["session_id"], dump(d["pages_visited"]), dump(d["device"]), dump(d["actions"]))
+                  for d in kept)
+    got = sorted(tuple(r) for r in reports.export_sessions_json(spark, path).collect())
+    assert got == want
