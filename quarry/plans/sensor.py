@@ -165,7 +165,9 @@ def load_full(spark: SparkSession, readings: DataFrame, name: str, path: str,
         cleaned = cleaned.where(where)
     rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
     ensure_weather_table(spark, name, path, buckets)
-    tables.replace_table(spark, tables.with_bucket(rows, WEATHER_KEYS, buckets), name)
+    # One task per bucket: one file per bucket instead of one per task and bucket.
+    bucketed = tables.with_bucket(rows, WEATHER_KEYS, buckets).repartition(tables.BUCKET)
+    tables.replace_table(spark, bucketed, name)
 
 
 def load_incremental(spark: SparkSession, readings: DataFrame, name: str, today: date,

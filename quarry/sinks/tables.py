@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,22 @@ def replace_slice(spark: SparkSession, df: DataFrame, name: str, part_col: str,
     spark.catalog.refreshTable(name)
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the statements run inside the block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Overwrite exactly the partitions of table ``name`` that ``df`` holds rows for.
 
@@ -106,19 +123,23 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     option does not reach it), so dynamic mode is switched on for this write
     only; under static mode the overwrite would empty every other partition.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         df.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
-    finally:
-        spark.conf.set(key, before)
     spark.catalog.refreshTable(name)
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
 def replace_slices(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Replace every partition present in ``df`` (dynamic partition overwrite)."""
-    overwrite_partitions(spark, df, name)
+    """Replace every partition present in ``df`` (dynamic partition overwrite).
+
+    Rows are first hash-partitioned on the table's partition columns, so each
+    slice is written by one task (one file per slice).
+    """
+    parts = partition_columns(spark, name)
+    overwrite_partitions(spark, df.repartition(*parts) if parts else df, name)
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -130,7 +151,7 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
                columns: Sequence[str], keep: Iterable[str] = (),
                stamp_on_update: dict | None = None,
-               version: str | None = None) -> DataFrame:
+               version: str | None = None, partition_col: str | None = None) -> DataFrame:
     """Key upsert as a full outer join.
 
     - keys only in ``target`` stay as they are (upserts never delete);
@@ -139,12 +160,17 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
       value kept) and columns in ``stamp_on_update`` (set to the given value).
     With ``version``, a matched source row applies only when its version is
     higher than the stored one, so replays and re-deliveries change nothing.
+    ``partition_col`` (a function of the keys, never NULL) joins with plain
+    equality, so inputs already hash-partitioned on it are joined in place.
     """
     keep = set(keep)
     stamp_on_update = stamp_on_update or {}
     t = target.select(*columns, F.lit(True).alias("_t")).alias("t")
     s = source.select(*columns, F.lit(True).alias("_s")).alias("s")
     cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    if partition_col is not None:
+        cond.append(F.col(f"t.{partition_col}") == F.col(f"s.{partition_col}"))
+        keys = [*keys, partition_col]
     joined = t.join(s, on=cond, how="full_outer")
     matched = F.col("t._t").isNotNull() & F.col("s._s").isNotNull()
     inserted = F.col("t._t").isNull()
@@ -173,7 +199,10 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
     """Upsert ``source`` (one row per key) into table ``name``.
 
     Only buckets touched by ``source`` are read and rewritten (partition
-    pruning on the ``bucket`` column).  The merged rows are checkpointed to
+    pruning on the ``bucket`` column).  Both sides are hash-partitioned on the
+    bucket, so the join needs no further shuffle and each bucket is merged and
+    written by one task: one new file per touched bucket, not one per task
+    and bucket.  The merged rows are checkpointed to
     the shared checkpoint folder before the overwrite, so the write never
     reads the files it replaces and a lost executor recomputes from the
     checkpoint.  Returns False (and writes nothing) for an empty source.
@@ -186,13 +215,20 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
         n_buckets = buckets or _bucket_count(spark, name)
         source = with_bucket(source, keys, n_buckets)
         touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
-        target = read_table(spark, name).where(F.col(BUCKET).isin(touched))
+        parts = max(1, min(len(touched), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        target = read_table(spark, name).where(F.col(BUCKET).isin(touched)).repartition(parts, BUCKET)
+        source = source.repartition(parts, BUCKET)
+        part_col = BUCKET
     else:
         target = read_table(spark, name)
+        part_col = None
     merged = merge_rows(target, source.select(*columns), keys, columns, keep,
-                        stamp_on_update, version)
+                        stamp_on_update, version, part_col)
     checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    # Let the join use the bucket partitioning of both sides although it is
+    # only one of the join keys (the bucket is a function of the key).
+    with session_conf(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        merged = merged.checkpoint(eager=True)
     if BUCKET in columns:
         overwrite_partitions(spark, merged, name)
     else:
