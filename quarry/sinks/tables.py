@@ -215,7 +215,7 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
         n_buckets = buckets or _bucket_count(spark, name)
         source = with_bucket(source, keys, n_buckets)
         touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
-        parts = max(1, min(len(touched), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        parts = bucket_parts(spark, touched)
         target = read_table(spark, name).where(F.col(BUCKET).isin(touched)).repartition(parts, BUCKET)
         source = source.repartition(parts, BUCKET)
         part_col = BUCKET
@@ -227,7 +227,7 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
     checkpoint_root(spark)
     # Let the join use the bucket partitioning of both sides although it is
     # only one of the join keys (the bucket is a function of the key).
-    with session_conf(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+    with session_conf(spark, COPARTITION):
         merged = merged.checkpoint(eager=True)
     if BUCKET in columns:
         overwrite_partitions(spark, merged, name)
@@ -236,6 +236,14 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
     return True
 
 
+COPARTITION = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def bucket_parts(spark: SparkSession, touched: Sequence[int]) -> int:
+    """Shuffle partitions for work on ``touched`` buckets: at most one per bucket."""
+    return max(1, min(len(touched), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _bucket_count(spark: SparkSession, name: str) -> int:
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     return int(props.get("quarry.buckets", "64"))

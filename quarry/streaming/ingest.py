@@ -127,9 +127,13 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, name: str, buckets: int)
         "event_id", "doc_seq", iso_instant("timestamp").alias("event_time"), "event_type", "path"),
         ["event_id"], buckets)
     touched = [r[0] for r in rows.select(tables.BUCKET).distinct().collect()]
-    seen = tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched)).select("event_id")
-    fresh = rows.join(seen, "event_id", "left_anti")
-    fresh.select(*spark.table(name).columns).write.insertInto(name)
+    parts = tables.bucket_parts(spark, touched)
+    seen = (tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
+            .select("event_id", tables.BUCKET).repartition(parts, tables.BUCKET))
+    fresh = rows.repartition(parts, tables.BUCKET).join(seen, ["event_id", tables.BUCKET], "left_anti")
+    # Bucket-partitioned on both sides: one appended file per touched bucket.
+    with tables.session_conf(spark, tables.COPARTITION):
+        fresh.select(*spark.table(name).columns).write.insertInto(name)
 
 
 def start_dedupe_stream(spark: SparkSession, stream: DataFrame, name: str, path: str,
@@ -160,7 +164,8 @@ def _apply_versions(stored: DataFrame, latest: DataFrame, batch_id: int) -> Data
     same batch and is kept as it is, so a replay recomputes the same deltas.
     """
     s, n = stored.alias("s"), latest.alias("n")
-    joined = s.join(n, F.col("s.event_id") == F.col("n.event_id"), "full_outer")
+    joined = s.join(n, (F.col("s.event_id") == F.col("n.event_id"))
+                    & (F.col(f"s.{tables.BUCKET}") == F.col(f"n.{tables.BUCKET}")), "full_outer")
     seen = F.col("s.event_id").isNotNull()
     redo = seen & (F.col("s.last_batch") == F.lit(batch_id))
     apply = (F.col("n.event_id").isNotNull() & ~F.coalesce(redo, F.lit(False))
@@ -207,12 +212,15 @@ def bad_events_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name:
     touched = [r[0] for r in latest.select(tables.BUCKET).distinct().collect()]
     if not touched:
         return
-    stored = tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
-    merged = _apply_versions(stored, latest, batch_id)
+    parts = tables.bucket_parts(spark, touched)
+    stored = (tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
+              .repartition(parts, tables.BUCKET))
+    merged = _apply_versions(stored, latest.repartition(parts, tables.BUCKET), batch_id)
     checkpoint_root(spark)
     # The merged buckets are read back from the checkpoint, never from the
-    # files the overwrite replaces.
-    merged = merged.checkpoint(eager=True)
+    # files the overwrite replaces; each bucket is merged and written by one task.
+    with tables.session_conf(spark, tables.COPARTITION):
+        merged = merged.checkpoint(eager=True)
     tables.overwrite_partitions(spark, merged, name)
     deltas = _batch_deltas(merged, batch_id)
     deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
