@@ -46,6 +46,7 @@ from quarry.sinks import tables
 from quarry.sources import schemas
 
 VERSION = "doc_seq"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
@@ -272,7 +273,11 @@ def start_sensor_means_stream(spark: SparkSession, stream: DataFrame, name: str,
         # Update mode: each row is the full running aggregate of its key.
         tables.upsert(batch.sparkSession, batch, name, ["room_id", "reading_date"], buckets=buckets)
 
-    return _run(agg, handler, checkpoint, once, output_mode="update")
+    # Aggregation state kept in RocksDB (off-heap, on local disk, snapshotted to
+    # the checkpoint) rather than in executor memory; fixed at the query's
+    # first start and recorded in its checkpoint.
+    with tables.session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}):
+        return _run(agg, handler, checkpoint, once, output_mode="update")
 
 
 def read_sensor_means(spark: SparkSession, name: str) -> DataFrame:
