@@ -217,6 +217,33 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("mean_temp"))
 
 
+def reading_quality(readings: DataFrame) -> DataFrame:
+    """Per reading date: what the cleaning job drops or has to choose between.
+
+    readings: all rows; null_temp: rows without a temperature; dirty_out_in:
+    rows whose ``out_in`` is neither exactly 'In' nor 'Out'; repeated_rows:
+    rows that exactly repeat an earlier row; corrected_ids: ids sent again
+    with another temperature.  Exact copies are collapsed by one aggregation
+    over all columns, so repeats never gather beyond their own group.
+    """
+    day = local_minute_date("noted_date").alias("reading_date")
+    per_row = readings.groupBy("id", "room_id", "noted_date", "temp", "out_in").agg(
+        F.count(F.lit(1)).alias("copies"))
+    per_id = per_row.groupBy("id", day).agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.sum(F.when(F.col("temp").isNull(), F.col("copies"))).alias("null_temp"),
+        F.sum(F.when(~F.col("out_in").isin(INDOOR, OUTDOOR) | F.col("out_in").isNull(),
+                     F.col("copies"))).alias("dirty"),
+        F.count_distinct("temp").alias("temps"))
+    return per_id.groupBy("reading_date").agg(
+        F.sum("rows").cast("long").alias("readings"),
+        F.coalesce(F.sum("null_temp"), F.lit(0)).cast("long").alias("null_temp"),
+        F.coalesce(F.sum("dirty"), F.lit(0)).cast("long").alias("dirty_out_in"),
+        F.sum("repeats").cast("long").alias("repeated_rows"),
+        F.count_if(F.col("temps") > 1).alias("corrected_ids"))
+
+
 # ------------------------------------------------------------- entry points
 
 def sensor_percentile_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -279,6 +306,10 @@ def sensor_in_out_daily_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_out_daily_gap(read_table(spark, sf_dir, "sensor_readings"))
 
 
+def sensor_reading_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reading_quality(read_table(spark, sf_dir, "sensor_readings"))
+
+
 def sensor_hourly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hourly_profile(read_table(spark, sf_dir, "sensor_readings"))
 
@@ -336,3 +367,19 @@ SELECT reading_date, in_mean, out_mean, in_mean - out_mean AS gap, in_readings,
 SENSOR_HOURLY_PROFILE_SQL = f"""
 SELECT room_id, CAST(hour({_NOTED}) AS INTEGER) AS hour, count(*) AS readings, avg(temp) AS mean_temp
 FROM sensor_readings WHERE temp IS NOT NULL AND out_in = 'In' GROUP BY ALL"""
+
+SENSOR_READING_QUALITY_SQL = f"""
+WITH r AS (SELECT id, room_id, noted_date, temp, out_in, count(*) AS copies
+           FROM sensor_readings GROUP BY ALL),
+i AS (SELECT id, CAST({_NOTED} AS DATE) AS reading_date, sum(copies) AS rows,
+             sum(copies - 1) AS repeats,
+             sum(copies) FILTER (WHERE temp IS NULL) AS null_temp,
+             sum(copies) FILTER (WHERE out_in IS NULL OR out_in NOT IN ('In', 'Out')) AS dirty,
+             count(DISTINCT temp) AS temps
+      FROM r GROUP BY ALL)
+SELECT reading_date, CAST(sum(rows) AS BIGINT) AS readings,
+       CAST(coalesce(sum(null_temp), 0) AS BIGINT) AS null_temp,
+       CAST(coalesce(sum(dirty), 0) AS BIGINT) AS dirty_out_in,
+       CAST(sum(repeats) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE temps > 1) AS corrected_ids
+FROM i GROUP BY reading_date"""
