@@ -30,8 +30,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> Da
 def last_per_key(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """One row per ``keys``: the row with the largest ``order``."""
     return _pick(df, keys, order, F.max_by)
-
-
-def distinct_by(df: DataFrame, column: str) -> DataFrame:
-    """One row per value of ``column`` where rows sharing it are exact copies."""
-    return df.dropDuplicates([column])

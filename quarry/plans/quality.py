@@ -80,9 +80,6 @@ def reconcile(docs: DataFrame, c: ingest.Collection) -> DataFrame:
                        "written_rows", "quarantined_rows")
 
 
-SESSION_CHECKS = ("missing_user", "missing_start", "missing_end", "end_before_start")
-
-
 def session_failures(docs: DataFrame) -> DataFrame:
     """Each distinct session document that fails a check, with the first failing reason."""
     start, end = iso_instant("start_time"), iso_instant("end_time")

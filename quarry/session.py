@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,7 +64,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the warehouse for one run of a job."""
     return f"{warehouse_root(spark)}/_runs/{job}/{uuid.uuid4().hex}"
-
-
-def table_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, DoubleType,
+from pyspark.sql.types import (ArrayType, DateType, DecimalType, DoubleType,
                                IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -111,4 +111,3 @@ TICKET_MART_V1 = _s(("issue_type", STR), ("status", STR), ("tickets_count", Long
                     ("avg_resolution_time_hours", DEC), ("open_tickets_count", LongType()),
                     ("snapshot_date", DateType()))
 
-BOOL = BooleanType()

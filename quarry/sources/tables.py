@@ -57,11 +57,6 @@ def scan_order() -> Column:
                     F.col("_metadata.row_index").alias("row"))
 
 
-def read_with_order(spark: SparkSession, folder: str, name: str,
-                    order_col: str = "_ord") -> DataFrame:
-    """Read a landed table and add its file-order column ``order_col``."""
-    return read_table(spark, folder, name).withColumn(order_col, scan_order())
-
 
 def read_json_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a JSON-lines export of a document collection with its declared schema.
