@@ -27,6 +27,21 @@ def _first(docs: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return first_per_key(docs.select(*cols), [key], "doc_seq")
 
 
+def landed_on(docs: DataFrame, key: str, time_col: str, day) -> DataFrame:
+    """Landings of the keys that have at least one landing whose ``time_col``
+    falls on UTC date ``day``.
+
+    A key whose first landing is dated ``day`` is always among them, so
+    deduplicating these rows and then filtering on the date gives the same
+    answer as deduplicating the whole collection, while a daily run shuffles
+    about one day of landings instead of the whole history.  The semi-join
+    side is small and selective, so Spark can pre-filter the scan with a
+    runtime bloom filter or broadcast it.
+    """
+    keys = docs.where(F.to_date(iso_instant(time_col)) == F.lit(day)).select(key).distinct()
+    return docs.join(keys, key, "left_semi")
+
+
 def sessions(docs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Ingested sessions: session_id, user_id, start_time, end_time (instants),
     duration (whole seconds), start_date, start_hour (UTC), plus ``extra``
