@@ -149,3 +149,16 @@ def test_export_sessions_json_round_trip(spark, request, folder):
                   for d in kept)
     got = sorted(tuple(r) for r in reports.export_sessions_json(spark, path).collect())
     assert got == want
+
+
+def test_sync_all_collections_fills_every_raw_table(spark, sf001):
+    counts = {r.table_name: r.rows for r in ingest.sync_all_collections(spark, sf001).collect()}
+    con = duck(sf001)
+    want = {
+        "delivery_sessions_raw": ingest.INGEST_DELIVERY_SESSIONS_SQL,
+        "delivery_events_raw": ingest.INGEST_DELIVERY_EVENTS_SQL,
+        "delivery_tickets_raw": ingest.INGEST_DELIVERY_TICKETS_SQL,
+        "route_recommendations_raw": ingest.INGEST_ROUTE_RECOMMENDATIONS_SQL,
+        "quality_checks_raw": ingest.INGEST_QUALITY_CHECKS_SQL,
+    }
+    assert counts == {t: con.execute(f"SELECT count(*) FROM ({q})").fetchone()[0] for t, q in want.items()}
