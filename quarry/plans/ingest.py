@@ -303,3 +303,65 @@ INGEST_QUALITY_CHECKS_SQL = _first_rows_sql(
     f"""review_id, user_id, product_id AS object_id, review_text, rating, moderation_status, flags,
     {iso_utc_sql('submitted_at')} AS submitted_at, {_RUN} AS created_at, {_RUN} AS updated_at""",
     "user_id IS NOT NULL AND object_id IS NOT NULL AND submitted_at IS NOT NULL")
+
+
+# Two successive runs split at TWO_RUN_SPLIT by landing time; run 2 upserts.
+_SPLIT = f"TIMESTAMP '{TWO_RUN_SPLIT.isoformat(sep=' ')}'"
+_R1 = f"TIMESTAMP '{TWO_RUN_R1.isoformat(sep=' ')}'"
+_R2 = f"TIMESTAMP '{TWO_RUN_R2.isoformat(sep=' ')}'"
+
+
+def _run_rows_sql(table: str, key: str, columns: str, required: str, first_run: bool) -> str:
+    side = "<" if first_run else ">="
+    return f"""
+SELECT * FROM (
+  SELECT {columns}
+  FROM {table} WHERE landed_at {side} {_SPLIT}
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY doc_seq) = 1)
+WHERE {required}"""
+
+
+_SESSION_COLUMNS = f"""session_id, user_id, {_START} AS start_time, {_END} AS end_time,
+    CAST({seconds_between_sql(_START, _END)} AS INTEGER) AS session_duration_seconds,
+    pages_visited AS route_points, device, actions AS driver_actions"""
+_SESSION_REQUIRED = "user_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL"
+
+SESSIONS_TWO_RUN_UPSERT_SQL = f"""
+WITH r1 AS ({_run_rows_sql("session_docs", "session_id", _SESSION_COLUMNS, _SESSION_REQUIRED, True)}),
+r2 AS ({_run_rows_sql("session_docs", "session_id", _SESSION_COLUMNS, _SESSION_REQUIRED, False)})
+SELECT coalesce(r2.session_id, r1.session_id) AS session_id,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.user_id ELSE r1.user_id END AS user_id,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.start_time ELSE r1.start_time END AS start_time,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.end_time ELSE r1.end_time END AS end_time,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.session_duration_seconds
+            ELSE r1.session_duration_seconds END AS session_duration_seconds,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.route_points ELSE r1.route_points END AS route_points,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.device ELSE r1.device END AS device,
+       CASE WHEN r2.session_id IS NOT NULL THEN r2.driver_actions ELSE r1.driver_actions END AS driver_actions,
+       CASE WHEN r1.session_id IS NOT NULL THEN {_R1} ELSE {_R2} END AS created_at,
+       CASE WHEN r2.session_id IS NOT NULL THEN {_R2} ELSE {_R1} END AS updated_at
+FROM r1 FULL OUTER JOIN r2 ON r1.session_id = r2.session_id"""
+
+_TICKET_COLUMNS = f"""ticket_id, user_id, status, issue_type, messages, {_CREATED} AS created_at,
+    {_UPDATED} AS updated_at,
+    CAST(CASE WHEN status IN ('resolved', 'closed') THEN {seconds_between_sql(_CREATED, _UPDATED)} END
+         AS INTEGER) AS resolution_time_seconds,
+    CAST(coalesce(len(messages), 0) AS INTEGER) AS messages_count"""
+_TICKET_REQUIRED = ("user_id IS NOT NULL AND status IS NOT NULL AND issue_type IS NOT NULL "
+                    "AND created_at IS NOT NULL AND updated_at IS NOT NULL")
+
+TICKETS_TWO_RUN_UPSERT_SQL = f"""
+WITH r1 AS ({_run_rows_sql("ticket_docs", "ticket_id", _TICKET_COLUMNS, _TICKET_REQUIRED, True)}),
+r2 AS ({_run_rows_sql("ticket_docs", "ticket_id", _TICKET_COLUMNS, _TICKET_REQUIRED, False)})
+SELECT coalesce(r2.ticket_id, r1.ticket_id) AS ticket_id,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.user_id ELSE r1.user_id END AS user_id,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.status ELSE r1.status END AS status,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.issue_type ELSE r1.issue_type END AS issue_type,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.messages ELSE r1.messages END AS messages,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.created_at ELSE r1.created_at END AS created_at,
+       CASE WHEN r2.ticket_id IS NOT NULL AND r1.ticket_id IS NOT NULL THEN {_R2}
+            WHEN r2.ticket_id IS NOT NULL THEN r2.updated_at ELSE r1.updated_at END AS updated_at,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.resolution_time_seconds
+            ELSE r1.resolution_time_seconds END AS resolution_time_seconds,
+       CASE WHEN r2.ticket_id IS NOT NULL THEN r2.messages_count ELSE r1.messages_count END AS messages_count
+FROM r1 FULL OUTER JOIN r2 ON r1.ticket_id = r2.ticket_id"""
