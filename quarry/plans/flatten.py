@@ -264,3 +264,33 @@ def flatten_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"))
     return (pet_rows.select(F.lit("flat_pets").alias("table_name"), "row_count")
             .unionByName(food_rows.select(F.lit("flat_foods").alias("table_name"), "row_count")))
+
+
+# ---------------------------------------------- independent SQL (DuckDB)
+# JSON documents read with DuckDB's JSON functions over the landed tables
+# registered as views; XML has no counterpart there.
+
+PET_SPECIES_FOOD_COUNTS_SQL = """
+SELECT p->>'species' AS species, f AS food, count(*) AS pets
+FROM pet_docs,
+     unnest(coalesce(CAST(json_extract(json_data, '$.pets') AS JSON[]), [])) AS t(p),
+     unnest(coalesce(TRY_CAST((p->'favFoods') AS VARCHAR[]), [])) AS u(f)
+WHERE f IS NOT NULL
+GROUP BY ALL"""
+
+FLATTEN_ROSTER_PLAYERS_SQL = """
+SELECT doc_id, CAST(pl->>'id' AS BIGINT) AS player_id, pl->>'name' AS name,
+       pl->>'country' AS country, CAST(pl->>'age' AS INTEGER) AS age,
+       CAST((pl->'position') AS VARCHAR[]) AS position, CAST((pl->'goals') AS INTEGER[]) AS goals,
+       CAST((pl->'achievements') AS VARCHAR[]) AS achievements,
+       CASE WHEN CAST((pl->'goals') AS INTEGER[]) IS NULL THEN NULL
+            ELSE CAST(coalesce(list_sum(CAST((pl->'goals') AS INTEGER[])), 0) AS BIGINT) END AS goals_total
+FROM roster_docs, unnest(CAST(json_extract(json_text, '$.players') AS JSON[])) AS t(pl)"""
+
+ROSTER_GOAL_LEADERS_SQL = f"""
+WITH p AS ({FLATTEN_ROSTER_PLAYERS_SQL}),
+r AS (SELECT country, CAST(row_number() OVER (PARTITION BY country
+                                             ORDER BY goals_total DESC, player_id) AS INTEGER) AS rank,
+             player_id, name, goals_total
+      FROM p WHERE goals_total IS NOT NULL)
+SELECT * FROM r WHERE rank <= 3"""
