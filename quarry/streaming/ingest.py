@@ -339,3 +339,25 @@ def stream_sensor_daily_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     start_sensor_means_stream(spark, read_stream(spark, sf_dir, "sensor_readings"), name,
                               os.path.join(root, name), ck)
     return read_sensor_means(spark, name)
+
+
+# ---------------------------------------------- independent SQL (DuckDB)
+# Final results of the deterministic streams over the whole landed table.
+
+STREAM_EVENTS_DEDUPE_SQL = f"""
+SELECT event_id, doc_seq, {coll.iso_utc_sql('timestamp')} AS event_time, event_type,
+       details.path AS path
+FROM event_docs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_seq) = 1"""
+
+STREAM_BAD_EVENTS_DAILY_SQL = f"""
+WITH cur AS (SELECT CAST({coll.iso_utc_sql('timestamp')} AS DATE) AS event_date,
+                    event_type IN ('error', 'failed', 'delayed') AS bad
+             FROM event_docs
+             QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_seq DESC) = 1)
+SELECT event_date, count(*) FILTER (WHERE bad) AS bad_events, count(*) AS events
+FROM cur WHERE event_date IS NOT NULL GROUP BY event_date HAVING count(*) FILTER (WHERE bad) > 0"""
+
+STREAM_SENSOR_DAILY_MEAN_SQL = """
+SELECT room_id, CAST(strptime(noted_date, '%d-%m-%Y %H:%M') AS DATE) AS reading_date,
+       count(*) AS readings, avg(temp) AS mean_temp
+FROM sensor_readings WHERE out_in = 'In' AND temp IS NOT NULL GROUP BY ALL"""

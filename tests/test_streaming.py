@@ -73,24 +73,6 @@ WHERE user_id IS NOT NULL AND status IS NOT NULL AND issue_type IS NOT NULL
   AND created_at IS NOT NULL AND updated_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY doc_seq DESC) = 1"""
 
-FIRST_EVENTS_SQL = f"""
-SELECT event_id, doc_seq, {coll.iso_utc_sql('timestamp')} AS event_time, event_type,
-       details.path AS path
-FROM event_docs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_seq) = 1"""
-
-BAD_EVENTS_DAILY_SQL = f"""
-WITH cur AS (SELECT CAST({coll.iso_utc_sql('timestamp')} AS DATE) AS event_date,
-                    event_type IN ('error', 'failed', 'delayed') AS bad
-             FROM event_docs
-             QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_seq DESC) = 1)
-SELECT event_date, count(*) FILTER (WHERE bad) AS bad_events, count(*) AS events
-FROM cur WHERE event_date IS NOT NULL GROUP BY event_date HAVING count(*) FILTER (WHERE bad) > 0"""
-
-SENSOR_MEANS_SQL = """
-SELECT room_id, CAST(strptime(noted_date, '%d-%m-%Y %H:%M') AS DATE) AS reading_date,
-       count(*) AS readings, avg(temp) AS mean_temp
-FROM sensor_readings WHERE out_in = 'In' AND temp IS NOT NULL GROUP BY ALL"""
-
 
 @pytest.mark.parametrize("c,sql,columns", [
     (ingest.EVENTS, LATEST_EVENTS_SQL, ["event_id", "timestamp", "event_type", "details"]),
@@ -121,7 +103,7 @@ def test_dedupe_stream_restart(spark, odd):
 
     _two_runs(spark, odd, "event_docs", "doc_seq", start)
     out = spark.table(name).select(*streams.DEDUPE_SCHEMA.fieldNames())
-    assert_same(out, duck(odd), FIRST_EVENTS_SQL)
+    assert_same(out, duck(odd), streams.STREAM_EVENTS_DEDUPE_SQL)
 
 
 def test_bad_events_stream_restart(spark, odd):
@@ -131,7 +113,7 @@ def test_bad_events_stream_restart(spark, odd):
         streams.start_bad_events_stream(spark, stream, root, ck)
 
     _two_runs(spark, odd, "event_docs", "doc_seq", start)
-    assert_same(streams.read_bad_events_daily(spark, root), duck(odd), BAD_EVENTS_DAILY_SQL)
+    assert_same(streams.read_bad_events_daily(spark, root), duck(odd), streams.STREAM_BAD_EVENTS_DAILY_SQL)
 
 
 def test_sensor_means_stream_restart(spark, odd):
@@ -142,7 +124,7 @@ def test_sensor_means_stream_restart(spark, odd):
         streams.start_sensor_means_stream(spark, stream, name, root, ck)
 
     _two_runs(spark, odd, "sensor_readings", None, start)
-    assert_same(streams.read_sensor_means(spark, name), duck(odd), SENSOR_MEANS_SQL)
+    assert_same(streams.read_sensor_means(spark, name), duck(odd), streams.STREAM_SENSOR_DAILY_MEAN_SQL)
 
 
 def test_replayed_batches_count_once(spark, odd):
@@ -159,7 +141,7 @@ def test_replayed_batches_count_once(spark, odd):
     first, rest = docs.where(F.col("doc_seq") <= split), docs.where(F.col("doc_seq") > split)
     for batch_id, batch in ((0, first), (0, first), (1, rest), (1, rest)):
         streams.bad_events_batch(spark, batch, batch_id, name, root, 4)
-    assert_same(streams.read_bad_events_daily(spark, root), duck(odd), BAD_EVENTS_DAILY_SQL)
+    assert_same(streams.read_bad_events_daily(spark, root), duck(odd), streams.STREAM_BAD_EVENTS_DAILY_SQL)
 
     upsert_root = tempfile.mkdtemp(prefix="stream-root-")
     target = "test_replay_events"
@@ -186,3 +168,12 @@ def test_upsert_stream_from_json_lines(spark, odd):
     columns = ["session_id", "user_id", "start_time", "end_time", "route_points", "device",
                "driver_actions"]
     assert_same(spark.table(name).select(*columns), duck(odd), LATEST_SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (streams.stream_events_dedupe, streams.STREAM_EVENTS_DEDUPE_SQL),
+    (streams.stream_bad_events_daily, streams.STREAM_BAD_EVENTS_DAILY_SQL),
+    (streams.stream_sensor_daily_mean, streams.STREAM_SENSOR_DAILY_MEAN_SQL),
+], ids=["dedupe", "bad_events", "sensor_means"])
+def test_stream_jobs_over_a_whole_table(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), duck(sf001), sql)
