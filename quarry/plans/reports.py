@@ -488,3 +488,15 @@ SELECT u.user_id,
   (SELECT CAST(len(products) AS INTEGER) FROM r WHERE r.user_id = u.user_id) AS recommended,
   (SELECT avg(rating) FROM v WHERE v.user_id = u.user_id) AS avg_rating
 FROM u WHERE u.user_id IS NOT NULL"""
+
+EXPORT_SESSIONS_JSON_SQL = f"""
+WITH {_S}
+SELECT session_id, to_json(pages_visited) AS route_points_json,
+       CASE WHEN device IS NOT NULL THEN
+         '{{' || concat_ws(',',
+           CASE WHEN device.type IS NOT NULL THEN '"type":' || to_json(device.type) END,
+           CASE WHEN device.os IS NOT NULL THEN '"os":' || to_json(device.os) END,
+           CASE WHEN device.browser IS NOT NULL THEN '"browser":' || to_json(device.browser) END)
+         || '}}' END AS device_json,
+       to_json(actions) AS driver_actions_json
+FROM s"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.recommendation_review_overlap, reports.RECOMMENDATION_REVIEW_OVERLAP_SQL),
     (reports.recommended_product_popularity, reports.RECOMMENDED_PRODUCT_POPULARITY_SQL),
     (reports.user_engagement_360, reports.USER_ENGAGEMENT_360_SQL),
+    (reports.export_sessions_json, reports.EXPORT_SESSIONS_JSON_SQL),
 ]
 
 
