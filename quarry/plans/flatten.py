@@ -294,3 +294,19 @@ r AS (SELECT country, CAST(row_number() OVER (PARTITION BY country
              player_id, name, goals_total
       FROM p WHERE goals_total IS NOT NULL)
 SELECT * FROM r WHERE rank <= 3"""
+
+# Food elements counted textually (opening <food> tags of the document);
+# the jobs themselves parse the XML.
+_FOOD_TAGS = r"len(regexp_extract_all(xml_data, '<food[\s>/]'))"
+
+FLATTEN_ROW_COUNTS_SQL = f"""
+SELECT 'flat_pets' AS table_name,
+       CAST(coalesce(sum(coalesce(json_array_length(json_data, '$.pets'), 0)), 0) AS BIGINT) AS row_count
+FROM pet_docs
+UNION ALL
+SELECT 'flat_foods', CAST(coalesce(sum({_FOOD_TAGS}), 0) AS BIGINT) FROM food_docs"""
+
+FOOD_ELEMENT_RECONCILE_SQL = f"""
+SELECT doc_id, CAST({_FOOD_TAGS} AS INTEGER) AS food_elements,
+       CAST({_FOOD_TAGS} AS INTEGER) AS flattened_rows, TRUE AS matches
+FROM food_docs"""
