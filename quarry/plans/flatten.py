@@ -310,3 +310,14 @@ FOOD_ELEMENT_RECONCILE_SQL = f"""
 SELECT doc_id, CAST({_FOOD_TAGS} AS INTEGER) AS food_elements,
        CAST({_FOOD_TAGS} AS INTEGER) AS flattened_rows, TRUE AS matches
 FROM food_docs"""
+
+# First food's name taken textually, with the predefined XML entities decoded.
+FOOD_FIRST_NAME_PER_DOCUMENT_SQL = r"""
+SELECT doc_id,
+  CASE WHEN len(regexp_extract_all(xml_data, '<food[\s>/]')) > 0 THEN
+    replace(replace(replace(replace(replace(
+      regexp_extract(xml_data, '<food[\s>/](?s:.*?)<name>((?s:.*?))</name>', 1),
+      '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') END
+    AS first_food_name,
+  CAST(len(regexp_extract_all(xml_data, '<food[\s>/]')) AS INTEGER) AS foods
+FROM food_docs"""
