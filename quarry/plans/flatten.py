@@ -321,3 +321,63 @@ SELECT doc_id,
     AS first_food_name,
   CAST(len(regexp_extract_all(xml_data, '<food[\s>/]')) AS INTEGER) AS foods
 FROM food_docs"""
+
+# Food elements as text blocks, one row per <food> child with its 1-based
+# index; fields are read from each block and entities decoded.
+_FOOD_BLOCKS = r"""
+foods AS (
+  SELECT doc_id, CAST(i AS INTEGER) AS food_index, blocks[i] AS f
+  FROM (SELECT doc_id, regexp_extract_all(xml_data, '<food[\s>](?s:.*?)</food>') AS blocks
+        FROM food_docs),
+       generate_series(1, len(blocks)) AS t(i))"""
+
+
+def _decoded(text: str) -> str:
+    return (f"replace(replace(replace(replace(replace({text}, '&lt;', '<'), '&gt;', '>'), "
+            f"'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')")
+
+
+def _element(tag: str) -> str:
+    return _decoded(f"regexp_extract(f, '<{tag}>((?s:.*?))</{tag}>', 1)")
+
+
+def _attribute(tag: str, name: str) -> str:
+    return f"""nullif(trim(regexp_extract(f, '<{tag}[^>]*{name}="([^"]*)"', 1)), '')"""
+
+
+_SERVING_TEXT = r"regexp_extract(f, '<serving[^>]*>((?s:.*?))</serving>', 1)"
+
+FLATTEN_FOOD_DETAILED_UNITS_SQL = f"""
+WITH {_FOOD_BLOCKS}
+SELECT doc_id, food_index, {_element('name')} AS food_name, {_element('mfr')} AS manufacturer,
+  CASE WHEN NOT regexp_matches(f, '<serving[\\s>]') THEN NULL
+       WHEN regexp_matches(f, '<serving[^>]*units="') THEN
+         {_SERVING_TEXT} || ' ' || regexp_extract(f, '<serving[^>]*units="([^"]*)"', 1)
+       ELSE {_SERVING_TEXT} END AS serving_with_units,
+  CAST(coalesce({_attribute('calories', 'total')}, '0') AS INTEGER) AS calories_total,
+  CAST(coalesce({_attribute('calories', 'fat')}, '0') AS INTEGER) AS calories_fat
+FROM foods"""
+
+_FLAT_FOODS = f"""{_FOOD_BLOCKS},
+flat AS (SELECT doc_id, food_index, {_element('name')} AS food_name,
+                {_element('mfr')} AS manufacturer,
+                CAST({_attribute('calories', 'total')} AS INTEGER) AS calories_total
+         FROM foods)"""
+
+FOOD_PREVIEW_TOP3_SQL = f"""
+WITH {_FLAT_FOODS}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY food_name ASC NULLS LAST, doc_id, food_index) AS INTEGER)
+           AS rank, doc_id, food_index, food_name
+  FROM flat)
+WHERE rank <= 3"""
+
+FOOD_CALORIE_RANKING_SQL = f"""
+WITH {_FLAT_FOODS}
+SELECT * FROM (
+  SELECT manufacturer,
+         CAST(row_number() OVER (PARTITION BY manufacturer
+                                 ORDER BY calories_total DESC, doc_id, food_index) AS INTEGER) AS rank,
+         doc_id, food_index, food_name, calories_total
+  FROM flat WHERE calories_total IS NOT NULL)
+WHERE rank <= 5"""
