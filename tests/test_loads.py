@@ -162,3 +162,23 @@ def test_sync_all_collections_fills_every_raw_table(spark, sf001):
         "quality_checks_raw": ingest.INGEST_QUALITY_CHECKS_SQL,
     }
     assert counts == {t: con.execute(f"SELECT count(*) FROM ({q})").fetchone()[0] for t, q in want.items()}
+
+
+def test_ticket_flow_runs_replace_only_their_slice(spark, sf001):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from quarry.plans import marts
+
+    tickets = read_table(spark, sf001, "ticket_docs")
+    root = run_folder(spark, "test_ticket_slices")
+    name = marts.run_ticket_flow_day(spark, tickets, date(2026, 2, 14), root, "slice_check")
+    marts.run_ticket_flow_day(spark, tickets, date(2026, 3, 1), root, "slice_check")
+    before = sorted(map(str, spark.table(name).where(F.col("snapshot_date") == date(2026, 3, 1)).collect()))
+    # Re-run 2026-02-14 with no tickets at all: that slice empties, 2026-03-01 stays.
+    marts.run_ticket_flow_day(spark, tickets.limit(0), date(2026, 2, 14), root, "slice_check")
+    table = spark.table(name)
+    assert table.where(F.col("snapshot_date") == date(2026, 2, 14)).count() == 0
+    after = sorted(map(str, table.where(F.col("snapshot_date") == date(2026, 3, 1)).collect()))
+    assert after == before and len(after) > 0
