@@ -4,7 +4,9 @@ Reports read the landed documents directly and apply the ingest rules (first
 landed row per key by ``doc_seq``, ISO text parsed to instants, rows missing
 required fields dropped).  Each helper keeps only the columns a report needs
 *before* the per-key shuffle, so the dedupe moves a few columns instead of
-whole documents.
+whole documents.  Jobs for one date first narrow a collection to the keys
+landed on that date (``landed_on``), so the dedupe covers one day, not the
+whole history.  The module ends with the same rules as DuckDB SQL fragments.
 """
 
 from __future__ import annotations
