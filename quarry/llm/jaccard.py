@@ -152,7 +152,7 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = grams[1:] == grams[:-1]
         joined = held is not None and held.column("gram")[0].as_py() == grams[0]
         before = np.concatenate([[joined], same])
-        yield batch.filter(pa.array(before[:-1] | same))
+        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(before[:-1] | same))
         held, tied = batch.slice(batch.num_rows - 1), bool(before[-1])
     if held is not None and tied:
         yield held
