@@ -2,8 +2,8 @@
 
 A trie of byte contexts (up to ``ORDER`` bytes) counts which byte follows which
 context in the training texts.  A byte's probability comes from the longest
-context that it was seen in; every context on the way there costs an escape, estimated from
-the number of its different successors, and the bytes that a longer context
+context that it was seen in; every context on the way there costs an escape (half a count for
+each of its different successors), and the bytes that a longer context
 already offered are excluded from the shorter ones.  A text's score is the log10
 probability of all its bytes and its end.
 
@@ -26,7 +26,7 @@ from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block
 from quarry.llm.text import mix, prefix_hashes, span_hashes, NOT_SPACE, FOLDED_VALUES
 from quarry.sources.tables import read_table
 
-ORDER = 4
+ORDER = 5
 EDGE = 0xFF  # stands for the start and the end of a text; never part of UTF-8
 END_WORD = np.uint64(1)
 SMOOTH = 0.1
@@ -134,10 +134,10 @@ def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
         new = np.where(known, level.kinds[at], 0) - kinds
         count = level.counts_of(keys)
         coded = live & known & (count > 0)
-        out[coded] += np.log10(count[coded] / (total + new)[coded])
+        out[coded] += np.log10((count[coded] - 0.5) / total[coded])
         live &= ~coded
         escaped = live & known & (total > 0)
-        out[escaped] += np.log10(new[escaped] / (total + new)[escaped])
+        out[escaped] += np.log10(0.5 * new[escaped] / total[escaped])
         if level is not levels[0]:
             covered = np.where(known, level.covered[at], covered)
             kinds = np.where(known, level.kinds[at], kinds)
