@@ -71,9 +71,9 @@ def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             .mapInArrow(pack, "block long, ids array<long>, flags array<boolean>, texts binary").checkpoint())
 
 
-def bucket_count(docs: DataFrame) -> int:
+def bucket_count(docs: DataFrame, bucket_text: int = BUCKET_TEXT) -> int:
     """Buckets for this much text, so that a bucket's share stays the same at every size."""
-    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_TEXT) + 8
+    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text) + 8
 
 
 def each_block(blocks: DataFrame, work: Callable, schema: str, answers: DataFrame | None = None) -> DataFrame:

@@ -25,15 +25,22 @@ from pyspark.sql import functions as F
 
 from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, expand, pack_blocks,
                                request_rows, squeeze)
-from quarry.llm.text import mix, powers, prefix_hashes, span_hashes
+from quarry.llm.text import BASE, eight_bytes, mix, powers, prefix_hashes, span_hashes
 from quarry.sources.tables import read_table
 
 LENGTH = 50
 GRAM = 16
-PLACE_BITS = 28  # of an anchor's place in its block; texts of up to 256 MB
+TILE = 1 << 16
+PLACE = np.uint64((1 << 17) - 1)  # low bits that hold an anchor's place in its tile
+BUCKET_TEXT = 10 << 20
 LAST = np.iinfo(np.int64).max  # stands for a null id: later than all others
 
 
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... (count of them) of every range, one after another."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+
+
 def longest_common(data: np.ndarray, prefix: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     """Bytes over which the suffixes at ``a`` and ``b`` agree (up to ``most``), by binary search over hashes."""
     same, step = np.zeros(len(a), np.int64), 1 << (most.bit_length() - 1)
@@ -49,10 +56,14 @@ def longest_common(data: np.ndarray, prefix: np.ndarray, a: np.ndarray, b: np.nd
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, most: int = LENGTH) -> np.ndarray:
     """``starts`` in the order of the strings of ``most`` bytes that begin there.
 
-    A bottom-up mergesort: in each round all pairs of sorted runs are merged at once, and every
+    The first eight bytes are sorted as numbers.  A bottom-up mergesort does the rest: in each round all pairs of sorted runs are merged at once, and every
     suffix finds its place in the other run by binary search.
     """
     prefix, n = prefix_hashes(data), len(starts)
+    heads = eight_bytes(np.append(data, np.zeros(8, np.uint8)))[starts].astype(np.uint64)
+    order = np.argsort(heads, kind="stable")
+    heads, order = heads[order], starts[order]
+    # Only runs of equal heads are out of order now, and merging moves nothing else.
 
     def before(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         same = longest_common(data, prefix, a, b, most)
@@ -60,24 +71,28 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, most: int = LENGTH) -> n
         reach = np.where(ends, 0, same)
         return np.where(ends, ties, data[a + reach] < data[b + reach])
 
-    order, width, at = starts.copy(), 1, np.arange(n)
+    width = 1
     while width < n:
-        run = at // width
-        left = run % 2 == 0
-        low = np.minimum(np.where(left, run + 1, run - 1) * width, n)
+        middles = np.arange(width, n, 2 * width)
+        middles = middles[heads[middles - 1] == heads[middles]]
+        first = np.maximum(np.searchsorted(heads, heads[middles]), middles - width)
+        last = np.minimum(np.searchsorted(heads, heads[middles], "right"), middles + width)
+        at = ranges(first, last - first)
+        middle, first, last = (np.repeat(x, last - first) for x in (middles, first, last))
+        left = at < middle
+        low, high = np.where(left, middle, first), np.where(left, last, middle)
         other = low.copy()
-        high = np.minimum(low + width, n)
         while True:
             open_ = np.flatnonzero(low < high)
             if not len(open_):
                 break
-            middle = (low[open_] + high[open_]) // 2
+            half = (low[open_] + high[open_]) // 2
             # A suffix of the right run goes behind its equals in the left one.
-            ahead = before(order[middle], order[open_], ~left[open_])
-            low[open_] = np.where(ahead, middle + 1, low[open_])
-            high[open_] = np.where(ahead, high[open_], middle)
-        merged = np.empty_like(order)
-        merged[at - run * width + low - other + (run - run % 2) * width] = order
+            ahead = before(order[half], order[at[open_]], ~left[open_])
+            low[open_] = np.where(ahead, half + 1, low[open_])
+            high[open_] = np.where(ahead, high[open_], half)
+        merged = order.copy()
+        merged[np.where(left, at, at - middle + first) + low - other] = order[at]
         order, width = merged, width * 2
     return order
 
@@ -91,31 +106,36 @@ def equal_groups(data: np.ndarray, order: np.ndarray, most: int = LENGTH) -> np.
     return np.cumsum(new) - 1
 
 
+def gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of GRAM bytes given as two numbers."""
+    return mix(first.astype(np.uint64) * BASE + second)
+
+
 class Pieces:
     """Windows of a block by anchor: runs of window starts that have the same anchor."""
 
     def __init__(self, block: Block):
-        data, windows = block.data, np.maximum(np.diff(block.first) - LENGTH + 1, 0)
-        self.prefix = prefix_hashes(data)
-        text = np.repeat(np.arange(len(windows)), windows)
-        start = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows) + block.first[:-1][text]
-        if not len(start):
-            self.anchor, self.low, self.high, self.text = (np.zeros(0, k) for k in (np.uint64, int, int, int))
-            return
-        at = np.arange(len(data) - GRAM + 1)
-        place = np.uint64((1 << PLACE_BITS) - 1)
-        least = (mix(span_hashes(self.prefix, at, at + GRAM)) & ~place) | at.astype(np.uint64)
-        reach, width = 1, LENGTH - GRAM + 1
-        while reach < width:  # the smallest of ``width`` neighbours, the leftmost of equals
-            step = min(reach, width - reach)
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        anchor = (least[start] & place).astype(np.int64)
-        new = np.ones(len(start), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-        first = np.flatnonzero(new)
-        self.low, self.text = start[first], text[first]
-        self.high = self.low + np.diff(np.append(first, len(start)))  # after the last window start
-        self.anchor = mix(span_hashes(self.prefix, anchor[first], anchor[first] + GRAM))
+        data, count = block.data, max(len(block.data) - LENGTH + 1, 0)
+        inside = np.zeros(count + 2, bool)  # windows that lie in one text
+        for low, high in pairwise(block.first):
+            inside[low + 1:max(high - LENGTH + 2, low + 1)] = True
+        anchor = np.zeros(count, np.int32)
+        for at in range(0, count, TILE):  # tiles stay in the processor's cache
+            words = eight_bytes(data[at:at + TILE + LENGTH - 1])
+            least = gram_hashes(words[:-8], words[8:]) & ~PLACE | np.arange(len(words) - 8, dtype=np.uint64)
+            reach, width = 1, LENGTH - GRAM + 1
+            while reach < width:  # the smallest of ``width`` neighbours, the leftmost of equals
+                step = min(reach, width - reach)
+                least, reach = np.minimum(least[:-step], least[step:]), reach + step
+            anchor[at:at + len(least)] = (least & PLACE).astype(np.int32) + at
+        new = np.ones(count + 1, bool)
+        new[1:-1] = anchor[1:] != anchor[:-1]
+        own = inside[1:-1]
+        self.low = np.flatnonzero(own & (new[:-1] | ~inside[:-2]))
+        self.high = np.flatnonzero(own & (new[1:] | ~inside[2:])) + 1  # after the last window start
+        self.text = np.searchsorted(block.first, self.low, "right") - 1
+        words, anchor = eight_bytes(data), anchor[self.low]
+        self.anchor = gram_hashes(words[anchor], words[anchor + 8])
 
     def keep(self, which: np.ndarray) -> None:
         self.anchor, self.low, self.high, self.text = (x[which] for x in (self.anchor, self.low, self.high, self.text))
@@ -134,7 +154,7 @@ def anchor_requests(pieces: Pieces, buckets: int) -> tuple[np.ndarray, np.ndarra
 def piece_requests(block: Block, pieces: Pieces, ids: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
     """One of each set of equal pieces (that of the smallest id) by bucket, and each piece's number among them."""
     size = (pieces.high - pieces.low).astype(np.uint64)
-    content = mix(span_hashes(pieces.prefix, pieces.low, pieces.high + LENGTH - 1) + size)
+    content = mix(span_hashes(prefix_hashes(block.data), pieces.low, pieces.high + LENGTH - 1) + size)
     order = np.lexsort((ids[pieces.text], content))
     new = np.ones(len(order), bool)
     new[1:] = content[order[1:]] != content[order[:-1]]
@@ -159,11 +179,6 @@ def shared_anchors(bodies: list[bytes]) -> list[bytes]:
     return [squeeze(found[a:b]) for a, b in pairwise(at)]
 
 
-def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The numbers first, first + 1, ... (count of them) of every range, one after another."""
-    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
-
-
 def earlier_windows(bodies: list[bytes]) -> list[bytes]:
     """For each block, which windows of its pieces also lie in a document with a smaller id."""
     asked = [expand(b, np.int64, np.uint8, np.uint8) for b in bodies]
@@ -222,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     input.  A null text is an empty one; texts under ``LENGTH`` bytes stay whole.  Rows
     with the same id do not remove each other's text; a null id counts as later than all others.
     """
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, BUCKET_TEXT)
     blocks = pack_blocks(docs.select("doc_id", "text", F.lit(False).alias("flag")))
 
     def prepared(block: Block, answers: list) -> tuple[Pieces, np.ndarray]:

@@ -44,6 +44,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts as they do."""
+    data = np.ascontiguousarray(data)
+    return np.ndarray((max(len(data) - 7, 0),), ">u8", data, strides=(1,))
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets where each row begins and the last ends."""
     if pa.types.is_null(column.type):
