@@ -14,7 +14,7 @@ block of texts asks for its distinct byte strings.  Only the counts of byte pair
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, expand, pack_blocks,
                                request_rows, squeeze)
-from quarry.llm.text import mix, prefix_hashes, span_hashes, NOT_SPACE, FOLDED_VALUES
+from quarry.llm.text import FOLDED_VALUES, NOT_SPACE, eight_bytes, mix, prefix_hashes, span_hashes
 from quarry.sources.tables import read_table
 
 ORDER = 5
 EDGE = 0xFF  # stands for the start and the end of a text; never part of UTF-8
-END_WORD = np.uint64(1)
+END_WORD = np.uint64(2)
 SMOOTH = 0.1
 
 
@@ -39,9 +39,7 @@ def edged(block: Block) -> tuple[np.ndarray, np.ndarray]:
     begin = block.first[:-1] + ORDER * np.arange(1, len(size) + 1)
     for at, low, high in zip(begin, block.first[:-1], block.first[1:], strict=True):
         wide[at:at + high - low] = block.data[low:high]
-    grams = np.zeros(len(wide) - ORDER, np.uint64)
-    for k in range(ORDER + 1):
-        grams = (grams << np.uint64(8)) | wide[k:k + len(grams)]
+    grams = eight_bytes(np.append(wide, np.zeros(7 - ORDER, np.uint8))).astype(np.uint64) >> np.uint64(8 * (7 - ORDER))
     keep = np.ones(len(grams), bool)
     for k in range(1, ORDER):  # of the edges after a text only the first is its end
         keep[begin + size - ORDER + k] = False
@@ -63,24 +61,33 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words, np.full(texts, END_WORD)]), text
 
 
-def _distinct(keys: np.ndarray, counted: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys by bucket, how often each is counted, and for every key its number."""
-    keys, one, same = np.unique(keys, return_index=True, return_inverse=True)
-    count = np.bincount(same, counted, len(keys)).astype(np.int64)
-    order = np.argsort(place[one], kind="stable")
-    number = np.empty(len(keys), np.int64)
-    number[order] = np.arange(len(keys))
-    return keys[order], count[order], number[same], place[one][order]
-
-
-def questions(block: Block, buckets: int) -> tuple[tuple, tuple, np.ndarray, np.ndarray]:
-    """Distinct byte strings and words of a block by bucket, with their training counts."""
+def buckets_of(block: Block, buckets: int) -> list[tuple]:
+    """For byte strings and for words: the keys, the text of each, and what gives a key its bucket."""
     grams, gram_text = edged(block)
     words, word_text = word_hashes(block)
-    by_context = mix((grams >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(buckets)
-    return (_distinct(grams, block.flags[gram_text], by_context),
-            _distinct(words, block.flags[word_text], (words >> np.uint64(20)) % np.uint64(buckets)),
-            gram_text, word_text)
+    return [(grams, gram_text, lambda k: mix((k >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(buckets)),
+            (words >> np.uint64(1), word_text, lambda k: (k >> np.uint64(20)) % np.uint64(buckets))]
+
+
+def questions(keys: np.ndarray, counted: np.ndarray, bucket: Callable) -> tuple[np.ndarray, ...]:
+    """Distinct keys (under 2^63) by bucket, how often each is counted, and their buckets."""
+    marked = np.sort((keys << np.uint64(1)) | counted)
+    keys = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    count, keys = np.add.reduceat(marked & np.uint64(1), first).astype(np.int64), keys[first]
+    place = bucket(keys).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    return keys[order], count[order], place[order]
+
+
+def replies(keys: np.ndarray, text: np.ndarray, bucket: Callable, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The answer for every key, from answers in the order of ``questions``, and the text that it belongs to."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    by_key = np.empty_like(answers)
+    by_key[np.argsort(bucket(keys[new]), kind="stable")] = answers
+    return by_key[np.cumsum(new) - 1], text[order]
 
 
 class Level:
@@ -192,7 +199,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     pairs = _pair_counts(blocks)
 
     def ask(block: Block, _: list) -> pa.RecordBatch:
-        (grams, gram_count, _, gram_at), (words, word_count, _, word_at), *_ = questions(block, buckets)
+        (grams, gram_count, gram_at), (words, word_count, word_at) = (
+            questions(keys, block.flags[text], bucket) for keys, text, bucket in buckets_of(block, buckets))
         cut_g = np.searchsorted(gram_at, np.arange(buckets + 1))
         cut_w = np.searchsorted(word_at, np.arange(buckets + 1))
         return request_rows(block.number, np.arange(buckets), [
@@ -213,11 +221,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 for a, b, c, d in zip(at_g[:-1], at_g[1:], at_w[:-1], at_w[1:], strict=True)]
 
     def finish(block: Block, answers: list) -> pa.RecordBatch:
-        (_, _, gram, _), (_, _, word, _), gram_text, word_text = questions(block, buckets)
         got = [expand(body, np.float32, np.int64, np.int64) for _, body in answers]
         texts = len(block.ids)
-        score = np.bincount(gram_text, np.concatenate([g[0] for g in got])[gram], texts)
-        seen = np.concatenate([g[1] for g in got])[word]
+        (chance, gram_text), (seen, word_text) = (
+            replies(*asked, np.concatenate([g[k] for g in got])) for k, asked in enumerate(buckets_of(block, buckets)))
+        score = np.bincount(gram_text, chance, texts)
         total, kinds = sum(g[2] for g in got)
         tokens = np.bincount(word_text, minlength=texts)
         base = (np.bincount(word_text, np.log10(seen + SMOOTH), texts)
