@@ -10,6 +10,8 @@ shingles are verified on their whole sets.
 * Frequencies come from a sketch of fixed size that counts all documents.  It only
   orders shingles, so its errors cost time, never a link.
 * Documents with equal sets are joined first and go on as one.
+* Every set also has a histogram of its hashes.  Two histograms differ by no more than the sets
+  do, which rules out nearly all pairs that only share a passage before whole sets are read.
 * The documents that share a shingle are first compared with one of them (the one with
   the fewest rarer shingles).  Whatever that ties together needs no further
   comparison; the pairs left between groups are then all checked.  A large group of
@@ -34,6 +36,7 @@ SHINGLE = 5
 PERCENT = 80
 LEVELS = 4
 SKETCH_BITS, PART_BITS = 20, 12  # counters of the sketch; counters in a row of it
+BINS = 256  # of a set's histogram
 BITMAP = 32768  # bits in one of Spark's bitmaps
 MOST_BITMAPS = 8192
 
@@ -121,7 +124,7 @@ def prefixes(grams: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[
 
 
 def _signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per row: set size, a 128-bit fingerprint of the set, the level and the prefix shingles."""
+    """Per row: set size, a 128-bit fingerprint and the histogram of the set, the level and the prefix."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, first = shingle_sets(words_of(batch.column("text")))
@@ -130,14 +133,18 @@ def _signatures(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             for salt in (0x1F3D, 0x2B6A7):
                 total = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams + np.uint64(salt)))])
                 prints.append(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)))
+            texts = len(first) - 1
+            bins = np.repeat(np.arange(texts), np.diff(first)) * BINS + (grams >> np.uint64(56)).astype(np.int64)
+            bins = np.minimum(np.bincount(bins, minlength=texts * BINS), 255).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), *prints,
-                 pa.array(level, pa.int32()),
+                 pa.array([row.tobytes() for row in bins.reshape(texts, BINS)], pa.binary()), pa.array(level, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(prefix.view(np.int64)))],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "level", "prefix"])
+                names=["doc_id", "n_shingles", "print_a", "print_b", "bins", "level", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, print_a long, print_b long, level int, prefix array<long>")
+        sign, "doc_id long, n_shingles long, print_a long, print_b long, bins binary, "
+        "level int, prefix array<long>")
 
 
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +193,31 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     found = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
              .withColumn("at", place - 1).mapInArrow(collect_sets, "id long, grams binary"))
-    return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    return found.join(wanted, "id", "left_semi").distinct()
+
+
+def _possible(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (a, b) without those whose histograms differ by more than similar sets can."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+                           for c in ("left", "right"))
+            apart = np.abs(left - right).sum(1, dtype=np.int64)
+            most = (100 - PERCENT) * batch.column("sizes").to_numpy() // (100 + PERCENT)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
+
+    about = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "bins").distinct()
+    left = about.select(F.col("doc_id").alias("a"), F.col("bins").alias("left"), F.col("n_shingles").alias("size"))
+    right = about.select(F.col("doc_id").alias("b"), F.col("bins").alias("right"), F.col("n_shingles").alias("other"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", (F.col("size") + F.col("other")).alias("sizes"))
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
+def _similar(pairs: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    pairs = _possible(pairs, signed).checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    return _verified(pairs, _sets_of(docs, ids)).checkpoint()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -221,19 +252,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                .agg(F.min("doc_id").alias("id"),
                     F.min_by(F.struct("level", "prefix"), "doc_id").alias("own")))
-    entries = (classes.select("id", F.col("n_shingles").alias("size"), "own.level", F.posexplode("own.prefix").alias("pos", "gram"))
-               .select("gram", "id", "size", "level", "pos"))
-    shared = (entries.repartition("gram").sortWithinPartitions("gram")
-              .mapInArrow(_shared_only, entries.schema).checkpoint())
-    sets = _sets_of(docs, shared.select("id").distinct()).checkpoint()
-
+    entries = classes.select("id", F.posexplode("own.prefix").alias("pos", "gram")).select("gram", "id", "pos")
+    shared = (entries.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_only, entries.schema)
+              .join(classes.select("id", F.col("n_shingles").alias("size"), "own.level"), "id").checkpoint())
     near = F.expr(f"100 * least(size, other_size) >= {PERCENT} * greatest(size, other_size)")
     pivot = shared.groupBy("gram").agg(F.min(F.struct("pos", "id", "size")).alias("pivot"))
     first = (shared.join(pivot, "gram").select("id", "size", F.col("pivot.id").alias("other"),
                                                F.col("pivot.size").alias("other_size"))
              .where((F.col("id") != F.col("other")) & near)
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint())
-    links = _verified(first, sets).checkpoint()
+    links = _similar(first, signed, docs)
 
     # What is left: pairs between groups that are not tied yet.  Members of a shingle's most
     # frequent group meet only the others, never each other.
@@ -251,7 +279,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
               .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
               .agg(F.count("*").alias("matches"), F.min(F.least("level", "other_level")).alias("needed"))
               .where("matches >= needed").select("a", "b").join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verified(second, sets))
+    links = links.unionByName(_similar(second, signed, docs))
 
     components = connected_components(links)
     named = (classes.select(*prints, "id").join(components, F.col("id") == F.col("node"), "left")
