@@ -117,8 +117,9 @@ class Encoder:
         words = pieces.filter(pa.array(~alone)).dictionary_encode()
         distinct, at = text_buffer(words.dictionary)
         step = np.searchsorted(at, np.arange(0, len(distinct), 1 << 14))  # long texts are slow to encode
+        ends = np.append(step, len(at) - 1)[1:]
         joined, _ = self._tokens([distinct[a:b].tobytes().decode() for a, b in
-                                  zip(at[step], [*at[step[1:]], at[-1]], strict=True)])
+                                  zip(at[step], at[ends], strict=True)])
         begins = np.searchsorted(np.concatenate([[0], np.cumsum(self.width[joined])]), at)
 
         pool = np.concatenate([own, joined, np.array([end], np.uint32)])
