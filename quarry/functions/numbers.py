@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def _floor_div(a: Column, b: Column) -> Column:
     """Exact floor(a / b) for non-negative long ``a`` and positive long ``b``."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def rounded_units(num: Column, den: Column, scale: int = 2) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ from pyspark.sql import functions as F
 LOCAL_MINUTE_PATTERN = "d-M-yyyy H:mm"
 
 
+# Date, or date and time with an optional fraction and offset.
+ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+
+
+def instant(value: datetime) -> Column:
+    """A run time as an instant, whatever the machine's time zone; without a zone it means UTC."""
+    value = value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+    return F.lit(value.isoformat()).cast("timestamp")
+
+
 def iso_instant(col: str | Column) -> Column:
     """ISO-8601 text to an instant.
 
@@ -17,7 +29,8 @@ def iso_instant(col: str | Column) -> Column:
     read in the session zone, which the jobs pin to UTC.  Text that is not
     ISO-8601 gives NULL, so callers can quarantine it.
     """
-    return F.try_to_timestamp(F.col(col) if isinstance(col, str) else col)
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(text))
 
 
 def local_minute(col: str | Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.dedupe import last_per_key
 from quarry.plans import collections as coll
 from quarry.sources.tables import read_table
 
@@ -92,6 +93,8 @@ def rejection_scores(reviews: DataFrame, text: bool = False) -> DataFrame:
 
 
 def review_rejection_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    reviews = coll.reviews(read_table(spark, sf_dir, "review_docs"),
+    # A review decided in a later landing is a decided one.
+    latest = last_per_key(read_table(spark, sf_dir, "review_docs").drop("landed_at"), ["review_id"], "doc_seq")
+    reviews = coll.reviews(latest,
                            extra=["review_text", "rating", "moderation_status", "flags"])
     return rejection_scores(reviews)

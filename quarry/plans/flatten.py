@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.functions.times import instant
 from quarry.operators.rank import top_k_per_group
 from quarry.session import warehouse_root
 from quarry.sinks import tables
@@ -37,7 +38,7 @@ def strict_int(text: Column, what: str) -> Column:
 
 
 def _run_ts(run_ts: datetime | None) -> Column:
-    return F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    return instant(run_ts) if run_ts is not None else F.current_timestamp()
 
 
 # ---------------------------------------------------------------- pets (JSON)

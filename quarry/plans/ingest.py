@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.times import iso_instant, whole_seconds
+from quarry.functions.times import instant, iso_instant, whole_seconds
 from quarry.operators.dedupe import first_per_key
 from quarry.plans.collections import iso_utc_sql, seconds_between_sql
 from quarry.session import run_folder, warehouse_root
@@ -112,9 +112,7 @@ RAW_DATABASE = "raw"
 def _ts(run_ts: datetime | None) -> Column:
     if run_ts is None:
         return F.current_timestamp()
-    if run_ts.tzinfo is not None:
-        run_ts = run_ts.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(run_ts).cast("timestamp")
+    return instant(run_ts)
 
 
 def required_ok(coll: Collection) -> Column:
@@ -167,8 +165,7 @@ def ingest(spark: SparkSession, docs: DataFrame, coll: Collection, root: str,
         if counts["bad"]:
             bad.write.mode("append").parquet(f"{root}/_quarantine/{coll.table}/run={uuid.uuid4().hex}")
         tables.upsert(spark, good, name, [coll.key], keep=coll.keep,
-                      stamp_on_update={c: _ts(run_ts) for c in coll.stamp_on_update},
-                      buckets=buckets)
+                      stamp_on_update={c: _ts(run_ts) for c in coll.stamp_on_update})
     finally:
         typed.unpersist()
     return {"table": coll.table, "written": counts["ok"], "quarantined": counts["bad"]}
@@ -225,7 +222,7 @@ def ingest_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _two_runs(spark: SparkSession, sf_dir: str, coll: Collection) -> DataFrame:
     root = run_folder(spark, "two_runs")
     docs = read_table(spark, sf_dir, coll.source)
-    split = F.lit(TWO_RUN_SPLIT).cast("timestamp")
+    split = instant(TWO_RUN_SPLIT)
     ingest(spark, docs.where(F.col("landed_at") < split), coll, root, TWO_RUN_R1, buckets=16)
     ingest(spark, docs.where(F.col("landed_at") >= split), coll, root, TWO_RUN_R2, buckets=16)
     return raw_table(spark, coll).select(*coll.schema.fieldNames())

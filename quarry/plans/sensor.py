@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from quarry.functions.times import local_minute, local_minute_date
+from quarry.functions.times import instant, local_minute, local_minute_date
 from quarry.session import run_folder
 from quarry.sinks import tables
 from quarry.sources import schemas
@@ -163,11 +163,10 @@ def load_full(spark: SparkSession, readings: DataFrame, name: str, path: str,
     cleaned = clean_readings(readings, bounds=bounds)
     if where is not None:
         cleaned = cleaned.where(where)
-    rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
+    rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", instant(run_ts))
     ensure_weather_table(spark, name, path, buckets)
-    # One task per bucket: one file per bucket instead of one per task and bucket.
-    bucketed = tables.with_bucket(rows, WEATHER_KEYS, buckets).repartition(tables.BUCKET)
-    tables.replace_table(spark, bucketed, name)
+    bucketed = tables.with_bucket(rows, WEATHER_KEYS, tables.bucket_count(spark, name))
+    tables.replace_table(spark, tables.balanced(bucketed, [tables.BUCKET]), name)
 
 
 def load_incremental(spark: SparkSession, readings: DataFrame, name: str, today: date,
@@ -181,7 +180,7 @@ def load_incremental(spark: SparkSession, readings: DataFrame, name: str, today:
     """
     cutoff = today - timedelta(days=days_back)
     cleaned = clean_readings(readings, bounds=bounds).where(F.col("noted_date") >= F.lit(cutoff))
-    rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
+    rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", instant(run_ts))
     return tables.upsert(spark, rows, name, WEATHER_KEYS, keep=["loaded_at"])
 
 

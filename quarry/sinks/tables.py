@@ -10,9 +10,10 @@ slice and leaves the others alone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -52,7 +53,8 @@ def ensure_table(spark: SparkSession, name: str, path: str, schema: StructType,
 
     ``schema`` lists data columns first and partition columns last.  A catalog
     entry that points elsewhere is re-pointed (only the entry is dropped; an
-    external table's files are never deleted).
+    external table's files are never deleted).  Partitions that already lie at
+    ``path``, from another process or an earlier entry, are registered.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
@@ -64,6 +66,8 @@ def ensure_table(spark: SparkSession, name: str, path: str, schema: StructType,
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet"
               f"{parts} LOCATION '{path}'")
+    if partition_by and path_exists(spark, path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -74,10 +78,28 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Truncate-and-insert: the table's content becomes exactly ``df``."""
     cols = spark.table(name).columns
-    df.select(*cols).write.mode("overwrite").insertInto(name)
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        df.select(*cols).write.mode("overwrite").insertInto(name)
     spark.catalog.refreshTable(name)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to the shared checkpoint folder and read back; the copy goes when the block ends.
+
+    Rows merged from a table can so replace the files that they came from, a lost
+    executor reads the copy again, and repeated runs leave nothing behind.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/staged/{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _temp_view(df: DataFrame) -> str:
     view = f"_slice_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
@@ -135,11 +157,14 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
 def replace_slices(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Replace every partition present in ``df`` (dynamic partition overwrite).
 
-    Rows are first hash-partitioned on the table's partition columns, so each
-    slice is written by one task (one file per slice).
+    Rows are gathered by partition first; a large slice is split over several tasks.
     """
-    parts = partition_columns(spark, name)
-    overwrite_partitions(spark, df.repartition(*parts) if parts else df, name)
+    overwrite_partitions(spark, balanced(df, partition_columns(spark, name)), name)
+
+
+def balanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows gathered by ``columns`` for writing: few files for small groups, several tasks for large ones."""
+    return df.hint("rebalance", *columns) if columns else df
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -160,8 +185,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
       value kept) and columns in ``stamp_on_update`` (set to the given value).
     With ``version``, a matched source row applies only when its version is
     higher than the stored one, so replays and re-deliveries change nothing.
-    ``partition_col`` (a function of the keys, never NULL) joins with plain
-    equality, so inputs already hash-partitioned on it are joined in place.
+    ``partition_col`` is a function of the keys, never NULL.
     """
     keep = set(keep)
     stamp_on_update = stamp_on_update or {}
@@ -195,63 +219,55 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
            keep: Iterable[str] = (), stamp_on_update: dict | None = None,
-           version: str | None = None, buckets: int | None = None) -> bool:
+           version: str | None = None) -> bool:
     """Upsert ``source`` (one row per key) into table ``name``.
 
     Only buckets touched by ``source`` are read and rewritten (partition
-    pruning on the ``bucket`` column).  Both sides are hash-partitioned on the
-    bucket, so the join needs no further shuffle and each bucket is merged and
-    written by one task: one new file per touched bucket, not one per task
-    and bucket.  The merged rows are checkpointed to
-    the shared checkpoint folder before the overwrite, so the write never
-    reads the files it replaces and a lost executor recomputes from the
-    checkpoint.  Returns False (and writes nothing) for an empty source.
+    pruning on the ``bucket`` column).  The join is partitioned on the whole key, so
+    its tasks do not grow with the buckets.  The merged rows are staged before the
+    overwrite, so the write never reads the files it replaces.  ``source`` is
+    evaluated once.  Returns False (and writes nothing) for an empty source.
     """
-    if source.isEmpty():
-        return False
-    columns = [c for c in spark.table(name).columns]
-    data_cols = [c for c in columns if c != BUCKET]
-    if BUCKET in columns:
-        n_buckets = buckets or _bucket_count(spark, name)
-        source = with_bucket(source, keys, n_buckets)
-        touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
-        parts = bucket_parts(spark, touched)
-        target = read_table(spark, name).where(F.col(BUCKET).isin(touched)).repartition(parts, BUCKET)
-        source = source.repartition(parts, BUCKET)
-        part_col = BUCKET
-    else:
+    columns = spark.table(name).columns
+    part_col = BUCKET if BUCKET in columns else None
+    if part_col:
+        source = with_bucket(source, keys, bucket_count(spark, name))
+    source = source.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if source.isEmpty():
+            return False
         target = read_table(spark, name)
-        part_col = None
-    merged = merge_rows(target, source.select(*columns), keys, columns, keep,
-                        stamp_on_update, version, part_col)
-    checkpoint_root(spark)
-    # Let the join use the bucket partitioning of both sides although it is
-    # only one of the join keys (the bucket is a function of the key).
-    with session_conf(spark, COPARTITION):
-        merged = merged.checkpoint(eager=True)
-    if BUCKET in columns:
-        overwrite_partitions(spark, merged, name)
-    else:
-        replace_table(spark, merged, name)
+        if part_col:
+            touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
+            target = target.where(F.col(BUCKET).isin(touched))
+        with staged(merge_rows(target, source, keys, columns, keep, stamp_on_update, version, part_col)) as merged:
+            if part_col:
+                overwrite_partitions(spark, balanced(merged, [BUCKET]), name)
+            else:
+                replace_table(spark, merged, name)
+    finally:
+        source.unpersist()
     return True
 
 
-COPARTITION = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
-
-def bucket_parts(spark: SparkSession, touched: Sequence[int]) -> int:
-    """Shuffle partitions for work on ``touched`` buckets: at most one per bucket."""
-    return max(1, min(len(touched), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _bucket_count(spark: SparkSession, name: str) -> int:
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Number of key-hash buckets of a raw table."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return int(props.get("quarry.buckets", "64"))
+    return int(props["quarry.buckets"])
 
 
 def ensure_bucketed_table(spark: SparkSession, name: str, path: str, schema: StructType,
                           buckets: int) -> None:
-    """Create a raw table partitioned by key-hash bucket and record its bucket count."""
+    """Create a raw table partitioned by key-hash bucket.
+
+    A table that exists keeps its bucket count whatever ``buckets`` says: the count is stored
+    beside the table's folder, so other processes and new catalog entries find it.
+    """
     full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
     ensure_table(spark, name, path, full, [BUCKET])
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('quarry.buckets' = '{buckets}')")
+    folder, _, table = path.rstrip("/").rpartition("/")
+    record = f"{folder}/_buckets/{table}"
+    if not path_exists(spark, record):
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(record)
+    stored = spark.read.schema("buckets int").parquet(record).first()["buckets"]
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('quarry.buckets' = '{stored}')")

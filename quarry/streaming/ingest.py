@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
-from quarry.functions.times import iso_instant, local_minute_date
+from quarry.functions.times import instant, iso_instant, local_minute_date
 from quarry.operators.dedupe import first_per_key, last_per_key
 from quarry.plans import collections as coll
 from quarry.plans import ingest
@@ -51,16 +51,15 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stream of landed table ``name`` with its declared schema: the files in
-    ``folder`` named ``name.<fmt>`` or ``name<suffix>.<fmt>`` (later
+    """Stream of landed table ``name`` with its declared schema: the files or folders of
+    part files in ``folder`` named ``name.<fmt>`` or ``name<suffix>.<fmt>`` (later
     landings), picked up as they arrive.  ``fmt`` is ``parquet`` or ``json``
     (JSON lines, one document per line, as a document store exports them)."""
     apply_session_settings(spark)
-    reader = (spark.readStream.schema(schemas.LANDED[name]).format(fmt)
-              .option("pathGlobFilter", f"{name}*.{fmt}"))
+    reader = spark.readStream.schema(schemas.LANDED[name]).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(f"{folder}/{name}*.{fmt}")
 
 
 def _now() -> datetime:
@@ -85,11 +84,11 @@ def stream_table_schema(c: ingest.Collection) -> StructType:
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, c: ingest.Collection,
-                 name: str, root: str, buckets: int) -> None:
+                 name: str, root: str) -> None:
     """Apply one micro-batch: quarantine incomplete rows, upsert the latest complete
     row per key with ``doc_seq`` as the version."""
     run_ts = _now()
-    ts = F.lit(run_ts).cast("timestamp")
+    ts = instant(run_ts)
     typed = c.derive(batch, ts, (VERSION,)).withColumn("_ok", ingest.required_ok(c))
     bad = typed.where(~F.col("_ok")).drop("_ok")
     # Overwriting the batch's own folder keeps a replayed batch from doubling it.
@@ -97,7 +96,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, c: ingest
     good = last_per_key(typed.where("_ok").drop("_ok"), [c.key], VERSION)
     tables.upsert(spark, good, name, [c.key], keep=c.keep,
                   stamp_on_update={x: ts for x in c.stamp_on_update},
-                  version=VERSION, buckets=buckets)
+                  version=VERSION)
 
 
 def start_upsert_stream(spark: SparkSession, stream: DataFrame, c: ingest.Collection,
@@ -108,7 +107,7 @@ def start_upsert_stream(spark: SparkSession, stream: DataFrame, c: ingest.Collec
     tables.ensure_bucketed_table(spark, name, f"{root}/{c.table}", stream_table_schema(c), buckets)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, batch_id, c, name, root, buckets)
+        upsert_batch(batch.sparkSession, batch, batch_id, c, name, root)
 
     return _run(stream, handler, checkpoint, once)
 
@@ -121,20 +120,16 @@ DEDUPE_SCHEMA = StructType([
     StructField("event_type", schemas.STR), StructField("path", schemas.STR)])
 
 
-def dedupe_batch(spark: SparkSession, batch: DataFrame, name: str, buckets: int) -> None:
+def dedupe_batch(spark: SparkSession, batch: DataFrame, name: str) -> None:
     first = first_per_key(batch.select("event_id", "doc_seq", "timestamp", "event_type",
                                        F.col("details.path").alias("path")), ["event_id"], "doc_seq")
     rows = tables.with_bucket(first.select(
         "event_id", "doc_seq", iso_instant("timestamp").alias("event_time"), "event_type", "path"),
-        ["event_id"], buckets)
+        ["event_id"], tables.bucket_count(spark, name))
     touched = [r[0] for r in rows.select(tables.BUCKET).distinct().collect()]
-    parts = tables.bucket_parts(spark, touched)
-    seen = (tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
-            .select("event_id", tables.BUCKET).repartition(parts, tables.BUCKET))
-    fresh = rows.repartition(parts, tables.BUCKET).join(seen, ["event_id", tables.BUCKET], "left_anti")
-    # Bucket-partitioned on both sides: one appended file per touched bucket.
-    with tables.session_conf(spark, tables.COPARTITION):
-        fresh.select(*spark.table(name).columns).write.insertInto(name)
+    seen = tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched)).select("event_id", tables.BUCKET)
+    fresh = rows.join(seen, ["event_id", tables.BUCKET], "left_anti").select(*spark.table(name).columns)
+    tables.balanced(fresh, [tables.BUCKET]).write.insertInto(name)
 
 
 def start_dedupe_stream(spark: SparkSession, stream: DataFrame, name: str, path: str,
@@ -142,7 +137,7 @@ def start_dedupe_stream(spark: SparkSession, stream: DataFrame, name: str, path:
     tables.ensure_bucketed_table(spark, name, path, DEDUPE_SCHEMA, buckets)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        dedupe_batch(batch.sparkSession, batch, name, buckets)
+        dedupe_batch(batch.sparkSession, batch, name)
 
     return _run(stream, handler, checkpoint, once)
 
@@ -201,7 +196,7 @@ def _batch_deltas(versions: DataFrame, batch_id: int) -> DataFrame:
 
 
 def bad_events_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name: str,
-                     root: str, buckets: int) -> None:
+                     root: str) -> None:
     """Apply one micro-batch of event landings to the version table, write the
     batch's count deltas, then refresh the totals of the dates it touched."""
     latest = last_per_key(batch.select(
@@ -209,27 +204,22 @@ def bad_events_batch(spark: SparkSession, batch: DataFrame, batch_id: int, name:
         F.to_date(iso_instant("timestamp")).alias("event_date"),
         F.coalesce(coll.is_bad_event(), F.lit(False)).cast("long").alias("bad")),
         ["event_id"], "doc_seq")
-    latest = tables.with_bucket(latest, ["event_id"], buckets)
+    latest = tables.with_bucket(latest, ["event_id"], tables.bucket_count(spark, name))
     touched = [r[0] for r in latest.select(tables.BUCKET).distinct().collect()]
     if not touched:
         return
-    parts = tables.bucket_parts(spark, touched)
-    stored = (tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
-              .repartition(parts, tables.BUCKET))
-    merged = _apply_versions(stored, latest.repartition(parts, tables.BUCKET), batch_id)
-    checkpoint_root(spark)
-    # The merged buckets are read back from the checkpoint, never from the
-    # files the overwrite replaces; each bucket is merged and written by one task.
-    with tables.session_conf(spark, tables.COPARTITION):
-        merged = merged.checkpoint(eager=True)
-    tables.overwrite_partitions(spark, merged, name)
-    deltas = _batch_deltas(merged, batch_id)
-    deltas.write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
-    dates = [r[0] for r in spark.read.parquet(f"{root}/deltas/batch={batch_id}")
-             .select("event_date").collect()]
+    stored = tables.read_table(spark, name).where(F.col(tables.BUCKET).isin(touched))
+    # The merged buckets are read back from a copy, never from the files the overwrite replaces.
+    with tables.staged(_apply_versions(stored, latest, batch_id)) as merged:
+        tables.overwrite_partitions(spark, tables.balanced(merged, [tables.BUCKET]), name)
+        # By date first: a batch reads earlier changes of its own dates only.
+        (_batch_deltas(merged, batch_id).withColumn("day", F.col("event_date")).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch")
+         .parquet(f"{root}/deltas"))
+        dates = [r[0] for r in _batch_deltas(merged, batch_id).select("event_date").collect()]
     if not dates:
         return
-    totals = (spark.read.parquet(f"{root}/deltas").where(F.col("event_date").isin(dates))
+    totals = (spark.read.parquet(f"{root}/deltas").where(F.col("day").isin(dates))
               .groupBy("event_date").agg(F.sum("d_bad").alias("bad_events"),
                                          F.sum("d_events").alias("events")))
     (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -240,11 +230,11 @@ def start_bad_events_stream(spark: SparkSession, stream: DataFrame, root: str, c
                             name: str = "event_versions", buckets: int = 16, once: bool = True):
     """Maintain bad-event counts per day under ``root/daily``; event versions
     live in table ``name`` (bucketed by event id), per-batch deltas under
-    ``root/deltas/batch=<id>``."""
+    ``root/deltas/day=<date>/batch=<id>``."""
     tables.ensure_bucketed_table(spark, name, f"{root}/versions", EVENT_VERSIONS_SCHEMA, buckets)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        bad_events_batch(batch.sparkSession, batch, batch_id, name, root, buckets)
+        bad_events_batch(batch.sparkSession, batch, batch_id, name, root)
 
     return _run(stream, handler, checkpoint, once)
 
@@ -271,7 +261,7 @@ def start_sensor_means_stream(spark: SparkSession, stream: DataFrame, name: str,
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         # Update mode: each row is the full running aggregate of its key.
-        tables.upsert(batch.sparkSession, batch, name, ["room_id", "reading_date"], buckets=buckets)
+        tables.upsert(batch.sparkSession, batch, name, ["room_id", "reading_date"])
 
     # Aggregation state kept in RocksDB (off-heap, on local disk, snapshotted to
     # the checkpoint) rather than in executor memory; fixed at the query's

@@ -77,7 +77,9 @@ def test_rejection_model_beats_chance_on_held_out_reviews(spark, sf001):
 
 def test_every_pending_review_is_scored(spark, sf001):
     out = classify.review_rejection_classifier(spark, sf001)
-    pending = coll.reviews(read_table(spark, sf001, "review_docs"), extra=["moderation_status"]).where(
-        F.col("moderation_status") == "pending")
-    assert out.count() == pending.count()
+    docs = read_table(spark, sf001, "review_docs")
+    latest = docs.groupBy("review_id").agg(F.max_by("moderation_status", "doc_seq").alias("now"))
+    complete = docs.where("user_id is not null and product_id is not null and submitted_at is not null")
+    pending = latest.where("now = 'pending'").join(complete, "review_id", "left_semi")
+    assert {r[0] for r in out.select("review_id").collect()} == {r[0] for r in pending.select("review_id").collect()}
     assert out.where((F.col("rejection_probability") < 0) | (F.col("rejection_probability") > 1)).count() == 0

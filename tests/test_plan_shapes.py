@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import glob
-import os
 from datetime import datetime
 
 from quarry.plans import ingest, marts, reports, sensor
-from quarry.session import run_folder
 from quarry.sinks.tables import session_conf
 from quarry.sources.tables import read_table
 
@@ -30,15 +28,14 @@ def test_reports_read_only_the_columns_they_need(spark, sf001):
         assert unused not in schema
 
 
-def test_upserts_write_one_file_per_touched_bucket(spark, sf001):
+def test_a_large_bucket_is_merged_and_written_by_several_tasks(spark, sf001, tmp_path):
     docs = read_table(spark, sf001, "session_docs")
-    root = run_folder(spark, "test_files_per_bucket")
-    ingest.ingest(spark, docs.where("landed_at < '2026-02-15'"), ingest.SESSIONS, root,
-                  datetime(2026, 2, 15), buckets=4)
-    ingest.ingest(spark, docs.where("landed_at >= '2026-02-15'"), ingest.SESSIONS, root,
-                  datetime(2026, 4, 1), buckets=4)
-    for bucket in glob.glob(os.path.join(root, "delivery_sessions_raw", "bucket=*")):
-        assert len(glob.glob(os.path.join(bucket, "*.parquet"))) == 1
+    small_parts = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                   "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1",
+                   "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, small_parts):
+        ingest.ingest(spark, docs, ingest.SESSIONS, str(tmp_path), datetime(2026, 4, 1), buckets=1)
+    assert len(glob.glob(str(tmp_path / "delivery_sessions_raw" / "bucket=0" / "*.parquet"))) > 1
 
 
 def test_daily_run_deduplicates_only_keys_landed_that_day(spark, sf001):

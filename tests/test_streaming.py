@@ -140,7 +140,7 @@ def test_replayed_batches_count_once(spark, odd):
     split = docs.approxQuantile("doc_seq", [0.5], 0.0)[0]
     first, rest = docs.where(F.col("doc_seq") <= split), docs.where(F.col("doc_seq") > split)
     for batch_id, batch in ((0, first), (0, first), (1, rest), (1, rest)):
-        streams.bad_events_batch(spark, batch, batch_id, name, root, 4)
+        streams.bad_events_batch(spark, batch, batch_id, name, root)
     assert_same(streams.read_bad_events_daily(spark, root), duck(odd), streams.STREAM_BAD_EVENTS_DAILY_SQL)
 
     upsert_root = tempfile.mkdtemp(prefix="stream-root-")
