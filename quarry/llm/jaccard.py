@@ -12,8 +12,8 @@ shingles are verified on their whole sets.
 * Documents with equal sets are joined first and go on as one.
 * Every set also has a histogram of its hashes.  Two histograms differ by no more than the sets
   do, which rules out nearly all pairs that only share a passage before whole sets are read.
-* The documents that share a shingle are first compared with one of them (the one with
-  the fewest rarer shingles).  Whatever that ties together needs no further
+* The documents that share a shingle are first compared with the one of smallest id, which is
+  mostly the same one for all shingles of a group.  Whatever that ties together needs no further
   comparison; the pairs left between groups are then all checked.  A large group of
   near copies so takes about one comparison per document and no link is lost.
 """
@@ -252,11 +252,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                .agg(F.min("doc_id").alias("id"),
                     F.min_by(F.struct("level", "prefix"), "doc_id").alias("own")))
-    entries = classes.select("id", F.posexplode("own.prefix").alias("pos", "gram")).select("gram", "id", "pos")
+    entries = classes.select("id", F.explode("own.prefix").alias("gram"))
     shared = (entries.repartition("gram").sortWithinPartitions("gram").mapInArrow(_shared_only, entries.schema)
               .join(classes.select("id", F.col("n_shingles").alias("size"), "own.level"), "id").checkpoint())
     near = F.expr(f"100 * least(size, other_size) >= {PERCENT} * greatest(size, other_size)")
-    pivot = shared.groupBy("gram").agg(F.min(F.struct("pos", "id", "size")).alias("pivot"))
+    pivot = shared.groupBy("gram").agg(F.min(F.struct("id", "size")).alias("pivot"))
     first = (shared.join(pivot, "gram").select("id", "size", F.col("pivot.id").alias("other"),
                                                F.col("pivot.size").alias("other_size"))
              .where((F.col("id") != F.col("other")) & near)
