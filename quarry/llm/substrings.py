@@ -32,7 +32,7 @@ LENGTH = 50
 GRAM = 16
 TILE = 1 << 16
 PLACE = np.uint64((1 << 17) - 1)  # low bits that hold an anchor's place in its tile
-BUCKET_TEXT = 10 << 20
+BUCKET_TEXT = 4 << 20
 LAST = np.iinfo(np.int64).max  # stands for a null id: later than all others
 
 

@@ -8,7 +8,6 @@ text reads as an empty one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -77,17 +76,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = end
 
 
-@lru_cache(maxsize=2)
-def _powers(inverse: bool, size: int) -> np.ndarray:
-    factors = np.full(size, BASE_INVERSE if inverse else BASE)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+_POWERS: dict[bool, np.ndarray] = {}  # of this Python process
 
 
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """BASE to the power of 0, 1, ... (or of its inverse), modulo 2^64."""
-    room = 1 << max(21, int(size).bit_length())
-    return _powers(inverse, room)[:size]
+    if len(_POWERS.get(inverse, ())) < size:
+        factors = np.full(max(size, SLICE_BYTES) + 1, BASE_INVERSE if inverse else BASE)
+        factors[0] = 1
+        _POWERS[inverse] = np.multiply.accumulate(factors)
+    return _POWERS[inverse][:size]
 
 
 def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
