@@ -148,7 +148,7 @@ def test_replayed_batches_count_once(spark, odd):
     c = ingest.EVENTS
     tables.ensure_bucketed_table(spark, target, f"{upsert_root}/t", streams.stream_table_schema(c), 4)
     for batch_id, batch in ((0, first), (0, first), (1, rest), (1, rest)):
-        streams.upsert_batch(spark, batch, batch_id, c, target, upsert_root, 4)
+        streams.upsert_batch(spark, batch, batch_id, c, target, upsert_root)
     assert_same(spark.table(target).select("event_id", "timestamp", "event_type", "details"),
                 duck(odd), LATEST_EVENTS_SQL)
 
