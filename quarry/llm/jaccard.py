@@ -14,8 +14,9 @@ shingles are verified on their whole sets.
   do, which rules out nearly all pairs that only share a passage before whole sets are read.
 * The documents that share a shingle are first compared with one of them (the one with
   the fewest rarer shingles).  Whatever that ties together needs no further
-  comparison; the pairs left between groups are then all checked.  A large group of
-  near copies so takes about one comparison per document and no link is lost.
+  comparison; the pairs left between groups are then all checked, but for those whose rarest
+  common shingle has too few others behind it.  A large group of near copies so takes about
+  one comparison per document and no link is lost.
 """
 
 from __future__ import annotations
@@ -273,12 +274,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .where("groups > 1").drop("groups"))
     open_ = tied.join(mixed, "gram").checkpoint()
     outside = open_.where("component <> main")
-    other = open_.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "level", "component", "main")])
-    second = (outside.join(other, "gram").where("component <> other_component").where(near)
-              .where("other_component = other_main or id < other_id")
-              .groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-              .agg(F.count("*").alias("matches"), F.min(F.least("level", "other_level")).alias("needed"))
-              .where("matches >= needed").select("a", "b").join(first, ["a", "b"], "left_anti"))
+    other = open_.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "pos", "component", "main")])
+    # At the rarest shingle that two sets share, all that they share lies behind its place in either.
+    enough = F.expr(f"{100 + PERCENT} * least(size - pos, other_size - other_pos) >= {PERCENT} * (size + other_size)")
+    met = (outside.join(other, "gram").where("component <> other_component").where(near).where(enough)
+           .where("other_component = other_main or id < other_id")
+           .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    prefix = open_.groupBy("id", "level").agg(F.collect_list("gram").alias("grams"))
+    second = (met.join(prefix.toDF("a", "level", "grams"), "a").join(prefix.toDF("b", "other_level", "other_grams"), "b")
+              .where(F.size(F.array_intersect("grams", "other_grams")) >= F.least("level", "other_level"))
+              .select("a", "b").join(first, ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(second, signed, docs))
 
     components = connected_components(links)
