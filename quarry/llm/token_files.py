@@ -85,6 +85,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         config = json.loads(definition)
         split = config.get("pre_tokenizer") or {}
@@ -104,13 +105,15 @@ class Encoder:
     def encode(self, data: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, each followed by ``end``, and the number of the first token of each."""
         texts = len(first) - 1
+        edge = np.zeros(len(data) + 1, bool)  # of a text
+        edge[first] = True
         if self.by_piece:
-            space = np.flatnonzero((data[1:] == 0x20) & PRINTABLE[data[:-1]]) + 1
-            cut = np.unique(np.concatenate([first, space]))
-            opens, closes = np.isin(cut[:-1], first), np.isin(cut[1:], first)
-            alone = opens | (closes & ~PRINTABLE[data[cut[1:] - 1]])
+            cut = edge.copy()
+            cut[1:-1] |= (data[1:] == 0x20) & PRINTABLE[data[:-1]]
+            cut = np.flatnonzero(cut)
+            alone = edge[cut[:-1]] | (edge[cut[1:]] & ~PRINTABLE[data[cut[1:] - 1]])
         else:
-            cut = np.unique(first)
+            cut = np.flatnonzero(edge)
             alone = np.ones(len(cut) - 1, bool)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cut) - 1, [None, pa.py_buffer(cut.astype(np.int64)), pa.py_buffer(data)])
         own, own_count = self._tokens([x.decode("utf-8", "replace") for x in pieces.filter(pa.array(alone)).to_pylist()])
