@@ -16,7 +16,7 @@ from quarry.llm.decontaminate import find_benchmark_passages
 from quarry.llm.jaccard import similar_documents
 from quarry.llm.mixing import mix_sources, repeat_documents
 from quarry.llm.quality import THRESHOLD, fit_quality, score_quality
-from quarry.llm.sharding import shard_rows
+from quarry.llm.sharding import shard_documents
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -50,8 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All rows in random order, each with its shard and its slot there."""
-    sized = docs.withColumn("_bytes", F.octet_length("text"))
-    return shard_rows(sized, row_bytes="_bytes").drop("_bytes")
+    return shard_documents(docs)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -58,6 +59,21 @@ def test_shards_are_even_gapless_and_repeatable(docs):
     assert sharding.shard_rows(docs.limit(0)).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, docs, tmp_path):
+    # Made-up long texts, far larger than the others.
+    long = spark.createDataFrame([(1000 + k, f"{k} long " * 400_000) for k in range(5)], "doc_id long, text string")
+    rows = docs.unionByName(long, allowMissingColumns=True).drop("shard")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.sharded_documents(spark, str(tmp_path))
+    files = found.inputFiles()
+    assert {re.search(r"/shard=(\d+)/", f)[1] for f in files} == {str(k) for k in range(sharding.SHARDS)}
+    stored = spark.read.parquet(*files).select(*rows.columns)
+    assert stored.exceptAll(rows).count() == rows.exceptAll(stored).count() == 0
+    expected = {r["doc_id"]: (r["text"] or "").encode() for r in rows.collect()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found.collect()} == {
+        i: (len(t) + 8, zlib.crc32(t)) for i, t in expected.items()}
+
+
 def test_byte_probabilities_sum_to_one():
     data = np.frombuffer(b"abracadabra" * 9, np.uint8).astype(np.uint64)
     order = language_model.ORDER
