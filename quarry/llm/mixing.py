@@ -4,9 +4,10 @@ Sources share a budget of words by weight.  A source that would be repeated
 more than ``max_epochs`` times is clamped there and what it leaves is shared by
 weight among the others, until no source is above its limit.  Each source then
 gives whole repetitions of all its documents and, for the rest of its target, one
-further repetition of documents taken in a seeded random order; the document
-that crosses the target gives only as many words as are missing, so a source
-meets its target to the word.
+further repetition of documents taken in a seeded random order.  The plan counts
+only the missing words of the document that crosses the target, so a source meets
+its target to the word; the written mix has that document whole or leaves it out,
+whichever is nearer to the target.
 
 Everything is built-in DataFrame functions.  Documents are never shuffled by
 source: a source is cut into seeded slots, slot totals decide which slots are
@@ -111,18 +112,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget_sh
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Write the mix out: every document as often as ``taken`` says, without the mixing columns.
 
-    The one document per source of which only a part is taken ends, in its last
-    repetition, after as many words as are missing.
+    Texts stay whole.  The one document per source of which the plan takes only a part gets
+    a further repetition if that part is at least half of it.
     """
-    partly = F.col("taken") % F.greatest(F.col("size"), F.lit(1))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int"))
-    each_word = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # with the space before it
-    cut = (F.when(F.col("_copy") * F.col("size") > F.col("taken"),
-                  F.array_join(F.slice(each_word, F.lit(1), partly.cast("int")), ""))
-           .otherwise(F.col("text")))
+    copies = F.expr("(2 * taken + size) div (2 * greatest(size, 1))").cast("int")
     columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken")]
-    return (mixed.where("taken > 0").withColumn("_copy", F.explode(copies))
-            .withColumn("text", cut).select(*columns))
+    return (mixed.where("taken > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+            .select(*columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

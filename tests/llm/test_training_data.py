@@ -137,8 +137,15 @@ def test_sources_meet_their_targets(docs, texts):
         left, open_ = left - sum(2 * total[s] for s in full), open_ - full
     for s, rows in by_source.items():
         assert rows[0]["target"] == pytest.approx(target[s]) and abs(sum(r["taken"] for r in rows) - target[s]) <= 1
-    written = mixing.repeat_documents(mixing.mix_sources(docs.drop("size")))
-    assert written.agg(F.sum(mixing.word_count())).first()[0] == sum(r["taken"] for r in mixed)
+    written = defaultdict(list)
+    for r in mixing.repeat_documents(mixing.mix_sources(docs.drop("size"))).collect():
+        assert r["text"] == texts[r["doc_id"]]
+        written[r["source"]].append(r["doc_id"])
+    for s, rows in by_source.items():
+        copies = Counter(written[s])
+        parts = [r for r in rows if r["size"] and r["taken"] % r["size"]]
+        assert len(parts) <= 1 and all(copies[r["doc_id"]] * r["size"] == r["taken"] for r in rows if r["size"] and r not in parts)
+        assert abs(sum(size[i] for i in written[s]) - target[s]) <= max((r["size"] / 2 for r in parts), default=0) + 1
 
 
 def test_search_finds_the_best(docs, texts):
