@@ -27,6 +27,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_EPOCHS = 2
 SLOTS = 4096
+MIXING = ("size", "source_size", "target", "taken", "copies")
 
 
 def word_count(text: str = "text") -> Column:
@@ -70,14 +71,16 @@ def ranked_weights(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS) ->
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget_share: float = SHARE,
                 max_epochs: int = MAX_EPOCHS, seed: int = 17, slots: int = SLOTS) -> DataFrame:
-    """All rows and columns of ``docs`` plus ``size``, ``source_size``, ``target``, ``taken``.
+    """All rows and columns of ``docs`` plus ``size``, ``source_size``, ``target``, ``taken``, ``copies``.
 
     ``taken`` is the number of words that the mix takes from the document, repeats
-    counted.  Documents without words take 0; null sources form one source; a source
-    without words has the target 0.  Rows that repeat an id are documents of
+    counted, and ``copies`` how often the written mix has the whole document: a part of at
+    least half counts as a copy.  Documents without words take 0 words, and are copied like
+    the documents around them in their source's random order.  Null sources form one source;
+    a source without words has the target 0 and is copied once.  Rows that repeat an id are documents of
     their own.  The same input gives the same mix.
     """
-    docs = docs.drop("size", "source_size", "target", "taken")
+    docs = docs.drop(*MIXING)
     sized = docs.withColumn("size", word_count()).withColumn(
         "_slot", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(slots)).cast("int"))
     per_slot = sized.groupBy("source", "_slot").agg(F.sum("size").alias("_slot_size"))
@@ -99,26 +102,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget_sh
     crossing = (F.col("_left") > 0) & (F.col("_left") < F.col("_slot_size"))
     inside = Window.partitionBy("source", "_slot").orderBy(
         F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
-    ordered = planned.where(crossing).withColumn(
-        "_more", F.least("size", F.greatest(F.lit(0), F.col("_left") - (
-            F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))))
-    simple = planned.where(~crossing).withColumn(
-        "_more", F.when(F.col("_left") > 0, F.col("size")).otherwise(F.lit(0)))
-    return simple.unionByName(ordered).select(
+    ordered = planned.where(crossing).withColumn("_left", F.greatest(F.lit(0), F.col("_left") - (
+        F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))))
+    further = (F.col("_left") > 0) & (2 * F.col("_more") >= F.col("size"))
+    return planned.where(~crossing).unionByName(ordered).withColumn("_more", F.least("size", "_left")).select(
         *[docs[c] for c in docs.columns], "size", "source_size", "target",
-        (F.col("_whole") * F.col("size") + F.col("_more")).alias("taken"))
+        (F.col("_whole") * F.col("size") + F.col("_more")).alias("taken"),
+        F.when(F.col("source_size") == 0, 1).otherwise(F.col("_whole") + further.cast("int")).cast("int").alias("copies"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """Write the mix out: every document as often as ``taken`` says, without the mixing columns.
-
-    Texts stay whole.  The one document per source of which the plan takes only a part gets
-    a further repetition if that part is at least half of it.
-    """
-    copies = F.expr("(2 * taken + size) div (2 * greatest(size, 1))").cast("int")
-    columns = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken")]
-    return (mixed.where("taken > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-            .select(*columns))
+    """Write the mix out: every document, whole, as often as ``copies`` says, without the mixing columns."""
+    return (mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(*[c for c in mixed.columns if c not in MIXING]))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (decontaminate, jaccard, language_model, mixing, quality, search, sharding, substrings,
                         token_files, url_filter)
 from quarry.llm.components import connected_components
@@ -148,6 +149,16 @@ def test_sources_meet_their_targets(docs, texts):
         assert abs(sum(size[i] for i in written[s]) - target[s]) <= max((r["size"] / 2 for r in parts), default=0) + 1
 
 
+def test_documents_without_words_stay_in_the_mix(spark):
+    # Made-up sources: a is taken in part, b twice, and c has no words at all.
+    rows = [(i, "a", " " if i % 2 else "some words here") for i in range(4000)]
+    rows += [(i, "b", None if i % 2 else "two words") for i in range(4000, 4020)] + [(5000, "c", "")]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), budget_share=0.5)
+    found = Counter((r["source"], bool((r["text"] or "").strip())) for r in mixing.repeat_documents(mixed).collect())
+    assert found["b", False] == found["b", True] == 20 and found["c", False] == 1
+    assert 900 < found["a", True] < 1100 and 900 < found["a", False] < 1100
+
+
 def test_search_finds_the_best(docs, texts):
     bags = {i: Counter(words(t)) for i, t in texts.items()}
     seen = Counter(w for b in bags.values() for w in b)
