@@ -17,6 +17,7 @@ from quarry.llm.jaccard import similar_documents
 from quarry.llm.mixing import mix_sources, repeat_documents
 from quarry.llm.quality import THRESHOLD, fit_quality, score_quality
 from quarry.llm.sharding import shard_documents
+from quarry.operators.rank import row_number_global
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -28,13 +29,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows that repeat an id count once.
+    """The document with the smallest id of each group of near duplicates.
 
-    Rows without an id are in no group and stay.
+    Rows that repeat an id are documents of their own if their texts differ, and count once
+    if not.  Rows without an id are in no group and stay.
     """
-    groups = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    known = docs.where("doc_id is not null").withColumn("_row", F.col("doc_id"))
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        known = row_number_global(known.dropDuplicates(["doc_id", "text"]).drop("_row"),
+                                  [F.col("doc_id"), F.col("text")], "_row")
+    groups = similar_documents(known.select(F.col("_row").alias("doc_id"), "text"))
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return known.join(later, "_row", "left_anti").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ _POWERS: dict[bool, np.ndarray] = {}  # of this Python process
 
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """BASE to the power of 0, 1, ... (or of its inverse), modulo 2^64."""
-    if len(_POWERS.get(inverse, ())) < size:
+    if inverse not in _POWERS or len(_POWERS[inverse]) < size:
         factors = np.full(max(size, SLICE_BYTES) + 1, BASE_INVERSE if inverse else BASE)
         factors[0] = 1
         _POWERS[inverse] = np.multiply.accumulate(factors)

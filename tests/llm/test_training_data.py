@@ -213,6 +213,15 @@ def test_near_duplicates_are_all_linked(docs, texts):
     assert found == {i: (len(sets[i]), root(i)) for i in texts}
 
 
+def test_rows_that_share_an_id_keep_their_texts(spark):
+    # Made-up texts: id 2 has a copy of document 1, a text of its own, and that text again.
+    first, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(1, first), (2, first), (2, other), (2, other), (3, other), (4, None), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert Counter(map(tuple, found)) == Counter([(1, first), (2, other), (4, None), (None, first)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (102, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
