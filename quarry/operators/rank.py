@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -26,13 +27,15 @@ def row_number_global(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """Add ``name``: 1-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (ties broken by a unique column) for the
-    numbering to be deterministic.
+    numbering to be deterministic.  The sorted rows are kept in the shared
+    checkpoint folder, so a lost executor cannot change their positions.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_mid", F.monotonically_increasing_id())
                    .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
                    .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+                   .checkpoint())
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition; the running sum over that tiny table runs in one task.
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
