@@ -115,7 +115,7 @@ def climb(nodes: DataFrame, fanout: int = FANOUT, block_levels: int = BLOCK_LEVE
 
 
 def deliver(passes: list[DataFrame], above: DataFrame, fanout: int = FANOUT, block_levels: int = BLOCK_LEVELS) -> DataFrame:
-    """(tree, row, proof) of every leaf; ``above`` has (tree, proof) of every tree's root."""
+    """(row, subroot, proof) of every leaf; ``above`` has (tree, subroot, proof) of every tree's root."""
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -130,21 +130,21 @@ def deliver(passes: list[DataFrame], above: DataFrame, fanout: int = FANOUT, blo
                 flat = pa.StructArray.from_arrays([pa.array([s[i] for s in steps], pa.string()) for i in (0, 1)],
                                                   fields=list(PROOF.value_type))
                 yield pa.RecordBatch.from_arrays(
-                    [one.column("tree"), one.column("block"), one.column("rows"),
+                    [one.column("tree"), one.column("subroot"), one.column("block"), one.column("rows"),
                      pa.ListArray.from_arrays(pa.array([0, len(proofs)], pa.int32()),
                                               pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat))],
-                    names=["tree", "block", "rows", "proofs"])
+                    names=["tree", "subroot", "block", "rows", "proofs"])
 
-    above = above.select("tree", F.lit(0).cast("long").alias("block"), F.col("proof").alias("above"))
+    above = above.select("tree", "subroot", F.lit(0).cast("long").alias("block"), F.col("proof").alias("above"))
     for k, blocks in enumerate(reversed(passes)):
         row_type = blocks.schema["rows"].dataType.simpleString()
         swept = (blocks.join(above, ["tree", "block"])
-                 .mapInArrow(sweep, f"tree long, block long, rows {row_type}, proofs array<{PROOF_TYPE}>"))
-        pairs = swept.select("tree", "block", F.posexplode(F.arrays_zip("rows", "proofs")).alias("at", "leaf"))
+                 .mapInArrow(sweep, f"tree long, subroot string, block long, rows {row_type}, proofs array<{PROOF_TYPE}>"))
+        pairs = swept.select("tree", "subroot", "block", F.posexplode(F.arrays_zip("rows", "proofs")).alias("at", "leaf"))
         if k == len(passes) - 1:
-            return pairs.select("tree", F.col("leaf.rows").alias("row"), F.col("leaf.proofs").alias("proof"))
+            return pairs.select(F.col("leaf.rows").alias("row"), "subroot", F.col("leaf.proofs").alias("proof"))
         place = F.col("block") * F.lit(fanout ** block_levels) + F.col("at")
-        above = pairs.select("tree", place.alias("block"), F.col("leaf.proofs").alias("above"))
+        above = pairs.select("tree", "subroot", place.alias("block"), F.col("leaf.proofs").alias("above"))
 
 
 def build_manifest(leaves: DataFrame, fanout: int = FANOUT, block_levels: int = BLOCK_LEVELS) -> DataFrame:
@@ -171,9 +171,9 @@ def build_manifest(leaves: DataFrame, fanout: int = FANOUT, block_levels: int =
                                       F.lit(ranked.count()).cast("long").alias("size"), "digest",
                                       F.struct("tree", F.col("digest").alias("subroot")).alias("row")), fanout, block_levels)
     top = root.first()
-    nothing = root.select("tree", F.array().cast(PROOF_TYPE).alias("proof"))
-    paths = deliver(upper, nothing, fanout, block_levels).select("row.tree", "row.subroot", "proof").checkpoint()
-    return (deliver(passes, paths, fanout, block_levels).join(paths.select("tree", "subroot"), "tree")
+    start = root.select("tree", F.col("digest").alias("subroot"), F.array().cast(PROOF_TYPE).alias("proof"))
+    paths = deliver(upper, start, fanout, block_levels).select("row.*", "proof")
+    return (deliver(passes, paths, fanout, block_levels)
             .select("row.*", "subroot", F.lit(top["digest"] if top else None).cast("string").alias("root"), "proof"))
 
 
