@@ -85,15 +85,18 @@ class Collection:
     derive: Callable[..., DataFrame]  # (docs, run_ts, carry columns) -> typed rows
     keep: tuple[str, ...] = ()        # kept from the stored row on update
     stamp_on_update: tuple[str, ...] = ()  # set to the run time on update
+    tracked: tuple[str, ...] = ()     # raw columns that marts depend on
     landed_required: tuple[str, ...] = field(default=())  # same fields, landed names
 
 
 SESSIONS = Collection("session_docs", "delivery_sessions_raw", "session_id",
                       ("user_id", "start_time", "end_time"), schemas.SESSIONS_RAW, _sessions,
-                      keep=("created_at",), landed_required=("user_id", "start_time", "end_time"))
+                      keep=("created_at",), tracked=("user_id", "start_time", "end_time"),
+                      landed_required=("user_id", "start_time", "end_time"))
 EVENTS = Collection("event_docs", "delivery_events_raw", "event_id",
                     ("timestamp", "event_type"), schemas.EVENTS_RAW, _events,
-                    keep=("created_at",), landed_required=("timestamp", "event_type"))
+                    keep=("created_at",), tracked=("timestamp", "event_type"),
+                    landed_required=("timestamp", "event_type"))
 TICKETS = Collection("ticket_docs", "delivery_tickets_raw", "ticket_id",
                      ("user_id", "status", "issue_type", "created_at", "updated_at"),
                      schemas.TICKETS_RAW, _tickets, stamp_on_update=("updated_at",),
@@ -146,12 +149,13 @@ def ensure_raw_table(spark: SparkSession, coll: Collection, root: str, buckets:
 
 def ingest(spark: SparkSession, docs: DataFrame, coll: Collection, root: str,
            run_ts: datetime | None = None, buckets: int = 64,
-           database: str = RAW_DATABASE) -> dict:
+           database: str = RAW_DATABASE, log_changes: bool = False) -> dict:
     """Ingest one batch of landed documents into the raw table under ``root``.
 
     Creates the table if absent, writes nothing for an empty batch, appends
     rows missing required fields to ``root/_quarantine/<table>/<run>``, and
-    upserts the rest.  Returns counts of the run.
+    upserts the rest.  With ``log_changes``, the run's changes go to a folder of their
+    own below ``change_log(root, coll)``.  Returns counts of the run.
     """
     name = ensure_raw_table(spark, coll, root, buckets, database)
     if docs.isEmpty():
@@ -165,12 +169,19 @@ def ingest(spark: SparkSession, docs: DataFrame, coll: Collection, root: str,
         if counts["bad"]:
             bad.write.mode("append").parquet(f"{root}/_quarantine/{coll.table}/run={uuid.uuid4().hex}")
         tables.upsert(spark, good, name, [coll.key], keep=coll.keep,
-                      stamp_on_update={c: _ts(run_ts) for c in coll.stamp_on_update})
+                      stamp_on_update={c: _ts(run_ts) for c in coll.stamp_on_update},
+                      changes=f"{change_log(root, coll)}/batch={uuid.uuid4().hex}" if log_changes else None,
+                      tracked=coll.tracked)
     finally:
         typed.unpersist()
     return {"table": coll.table, "written": counts["ok"], "quarantined": counts["bad"]}
 
 
+def change_log(root: str, coll: Collection) -> str:
+    """Folder of the changes that ingests have made to a raw table, one ``batch`` for each run."""
+    return f"{root}/_changes/{coll.table}"
+
+
 def raw_table(spark: SparkSession, coll: Collection, database: str = RAW_DATABASE) -> DataFrame:
     return tables.read_table(spark, qualified(coll, database)).drop(tables.BUCKET)
 

@@ -176,7 +176,8 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
                columns: Sequence[str], keep: Iterable[str] = (),
                stamp_on_update: dict | None = None,
-               version: str | None = None, partition_col: str | None = None) -> DataFrame:
+               version: str | None = None, partition_col: str | None = None,
+               tracked: Sequence[str] = ()) -> DataFrame:
     """Key upsert as a full outer join.
 
     - keys only in ``target`` stay as they are (upserts never delete);
@@ -185,7 +186,9 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
       value kept) and columns in ``stamp_on_update`` (set to the given value).
     With ``version``, a matched source row applies only when its version is
     higher than the stored one, so replays and re-deliveries change nothing.
-    ``partition_col`` is a function of the keys, never NULL.
+    ``partition_col`` is a function of the keys, never NULL.  With ``tracked`` columns,
+    ``_changed`` tells the rows that the source inserted or updated, and ``_before`` has the
+    tracked columns of an updated row as they were.
     """
     keep = set(keep)
     stamp_on_update = stamp_on_update or {}
@@ -214,12 +217,15 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
         else:
             val = F.when(applies, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
         out.append(val.alias(c))
+    if tracked:
+        before = F.struct(*[F.col(f"t.{c}").alias(c) for c in tracked])
+        out += [F.coalesce(applies, F.lit(False)).alias("_changed"), F.when(matched & applies, before).alias("_before")]
     return joined.select(*out)
 
 
 def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
            keep: Iterable[str] = (), stamp_on_update: dict | None = None,
-           version: str | None = None) -> bool:
+           version: str | None = None, changes: str | None = None, tracked: Sequence[str] = ()) -> bool:
     """Upsert ``source`` (one row per key) into table ``name``.
 
     Only buckets touched by ``source`` are read and rewritten (partition
@@ -227,6 +233,10 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
     its tasks do not grow with the buckets.  The merged rows are staged before the
     overwrite, so the write never reads the files it replaces.  ``source`` is
     evaluated once.  Returns False (and writes nothing) for an empty source.
+
+    ``changes`` names a new folder for the keys that the source inserts or updates, with
+    the ``tracked`` columns ``before`` (NULL if inserted) and ``after``.  It is written before
+    the table, so no change can go unnoticed.
     """
     columns = spark.table(name).columns
     part_col = BUCKET if BUCKET in columns else None
@@ -240,7 +250,13 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
         if part_col:
             touched = [r[0] for r in source.select(BUCKET).distinct().collect()]
             target = target.where(F.col(BUCKET).isin(touched))
-        with staged(merge_rows(target, source, keys, columns, keep, stamp_on_update, version, part_col)) as merged:
+        rows = merge_rows(target, source, keys, columns, keep, stamp_on_update, version, part_col,
+                          tracked if changes else ())
+        with staged(rows) as merged:
+            if changes:
+                (merged.where("_changed").select(*keys, F.col("_before").alias("before"), F.struct(*tracked).alias("after"))
+                 .write.parquet(changes))
+                merged = merged.select(*columns)
             if part_col:
                 overwrite_partitions(spark, balanced(merged, [BUCKET]), name)
             else:
