@@ -48,6 +48,13 @@ def clip_bounds(readings: DataFrame, lo: float = 0.05, hi: float = 0.95) -> tupl
     return row["p05"], row["p95"]
 
 
+def within_bounds(readings: DataFrame, bounds: tuple[float | None, float | None]) -> DataFrame:
+    """Indoor readings with temp inside ``bounds`` (none if these are None)."""
+    if bounds[0] is None:
+        return indoor(readings).where(F.lit(False))
+    return indoor(readings).where(F.col("temp").between(*map(F.lit, bounds)))
+
+
 def clean_readings(readings: DataFrame, lo: float = 0.05, hi: float = 0.95,
                    bounds: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Indoor readings, date-normalised, with temp inside the percentile range.
@@ -55,12 +62,7 @@ def clean_readings(readings: DataFrame, lo: float = 0.05, hi: float = 0.95,
     Null temps drop out (a comparison with NULL is not true); repeated rows
     and ids are kept.
     """
-    p_lo, p_hi = bounds if bounds is not None else clip_bounds(readings, lo, hi)
-    rows = indoor(readings)
-    if p_lo is None:
-        rows = rows.where(F.lit(False))
-    else:
-        rows = rows.where(F.col("temp").between(F.lit(p_lo), F.lit(p_hi)))
+    rows = within_bounds(readings, bounds if bounds is not None else clip_bounds(readings, lo, hi))
     extra = [c for c in rows.columns if c not in CLEAN_COLUMNS]
     return rows.select("id", "room_id", local_minute_date("noted_date").alias("noted_date"),
                        "temp", "out_in", *extra)

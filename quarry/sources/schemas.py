@@ -24,6 +24,9 @@ SESSION_DOCS = _s(("session_id", STR), ("user_id", STR), ("start_time", STR), ("
                   ("doc_seq", LongType()), ("landed_at", TimestampType()))
 EVENT_DOCS = _s(("event_id", STR), ("timestamp", STR), ("event_type", STR), ("details", DETAILS),
                 ("doc_seq", LongType()), ("landed_at", TimestampType()))
+# Events of the courier app also name the user.
+COURIER_EVENT_DOCS = _s(("event_id", STR), ("user_id", STR), ("timestamp", STR), ("event_type", STR),
+                        ("details", DETAILS), ("doc_seq", LongType()), ("landed_at", TimestampType()))
 TICKET_DOCS = _s(("ticket_id", STR), ("user_id", STR), ("status", STR), ("issue_type", STR),
                  ("messages", MESSAGES), ("created_at", STR), ("updated_at", STR),
                  ("doc_seq", LongType()), ("landed_at", TimestampType()))
@@ -46,6 +49,7 @@ ROSTER_DOCS = _s(("doc_id", LongType()), ("json_text", STR))
 LANDED = {
     "session_docs": SESSION_DOCS,
     "event_docs": EVENT_DOCS,
+    "courier_event_docs": COURIER_EVENT_DOCS,
     "ticket_docs": TICKET_DOCS,
     "route_docs": ROUTE_DOCS,
     "review_docs": REVIEW_DOCS,

@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-LANDED = ("sensor_readings", "event_docs", "session_docs", "ticket_docs", "route_docs",
+LANDED = ("sensor_readings", "event_docs", "courier_event_docs", "session_docs", "ticket_docs", "route_docs",
           "review_docs", "pet_docs", "food_docs", "roster_docs")
 
 
