@@ -2,6 +2,9 @@
 hot/cold extremes, full and incremental loads of ``weather_cleaned``, and
 per-room / per-hour profiles.
 
+Cleaned readings are handed on as a CSV folder.  It also holds the file and row that each reading came
+from, so the loads can keep an id's last reading although the rows of a folder have no order.
+
 The clip bounds are two scalars computed by one distributed aggregation
 (``percentile`` keeps a value -> count map per task, bounded by the number of
 distinct temperatures, and merges maps); they then enter the plan as literals,
@@ -15,12 +18,12 @@ from datetime import date, datetime, timedelta
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from quarry.functions.times import instant, local_minute, local_minute_date
 from quarry.session import run_folder
-from quarry.sinks import tables
+from quarry.sinks import csv_files, tables
 from quarry.sources import schemas
 from quarry.sources.tables import read_table, scan_order
 
@@ -93,7 +96,8 @@ def daily_extremes(cleaned: DataFrame, k: int = 5) -> DataFrame:
     return hot.unionByName(cold)
 
 
-CLEANED_CSV_SCHEMA = StructType([f for f in schemas.WEATHER_CLEANED.fields if f.name != "loaded_at"])
+CLEANED_CSV_SCHEMA = StructType([*(f for f in schemas.WEATHER_CLEANED.fields if f.name != "loaded_at"),
+                                 StructField("source_file", StringType()), StructField("source_row", LongType())])
 
 
 def transform_readings(readings: DataFrame, cleaned_dir: str, extremes_dir: str,
@@ -101,14 +105,19 @@ def transform_readings(readings: DataFrame, cleaned_dir: str, extremes_dir: str,
     """Clean readings, write them as a header CSV folder, and write the
     ``2k`` extremes as one CSV file (hot by rank, then cold by rank).
 
+    ``readings`` may have the file order ``_ord``; without it the rows can be read, but not loaded.
+
     The cleaned rows are persisted, so the extremes reuse them without a
     second read of the source.  The extremes are at most ``2k`` rows, so one
     output partition is safe.
     """
-    cleaned = clean_readings(readings).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    if "_ord" not in readings.columns:
+        readings = readings.withColumn("_ord", F.lit(None).cast("struct<file: string, row: long>"))
+    cleaned = (clean_readings(readings).select(*CLEAN_COLUMNS, F.col("_ord.file").alias("source_file"),
+                                               F.col("_ord.row").alias("source_row"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        (cleaned.write.mode("overwrite").option("header", True)
-         .option("dateFormat", "yyyy-MM-dd").csv(cleaned_dir))
+        csv_files.write_csv(cleaned, cleaned_dir)
         (daily_extremes(cleaned, k).coalesce(1)
          .sortWithinPartitions(F.when(F.col("type") == "hot", 0).otherwise(1), "rank")
          .select("noted_date", "temp", "type")
@@ -133,8 +142,16 @@ def read_extremes_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .schema(CLEANED_CSV_SCHEMA).csv(path))
+    """Cleaned readings of a folder that ``transform_readings`` wrote."""
+    return csv_files.read_csv(spark, path, CLEANED_CSV_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+def ordered_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same with their place among the raw readings (``_ord``); a folder without places is refused."""
+    rows = csv_files.read_csv(spark, path, CLEANED_CSV_SCHEMA)
+    place = F.when(F.col("source_row").isNull(), F.raise_error(F.lit("cleaned readings without a stored order")))
+    return rows.select(*CLEAN_COLUMNS, place.otherwise(F.struct(F.col("source_file").alias("file"),
+                                                                F.col("source_row").alias("row"))).alias("_ord"))
 
 
 # ------------------------------------------------------------------ loads
@@ -161,10 +178,14 @@ def ensure_weather_table(spark: SparkSession, name: str, path: str, buckets: int
 def load_full(spark: SparkSession, readings: DataFrame, name: str, path: str,
               run_ts: datetime, buckets: int = 64, where=None,
               bounds: tuple | None = None) -> None:
-    """Full rebuild of the weather table: one row per id, last occurrence wins."""
+    """Full rebuild of the weather table from raw readings: one row per id, last occurrence wins."""
     cleaned = clean_readings(readings, bounds=bounds)
-    if where is not None:
-        cleaned = cleaned.where(where)
+    replace_weather(spark, cleaned if where is None else cleaned.where(where), name, path, run_ts, buckets)
+
+
+def replace_weather(spark: SparkSession, cleaned: DataFrame, name: str, path: str, run_ts: datetime,
+                    buckets: int = 64) -> None:
+    """Make the weather table hold exactly the last of the ``cleaned`` rows of every id."""
     rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", instant(run_ts))
     ensure_weather_table(spark, name, path, buckets)
     bucketed = tables.with_bucket(rows, WEATHER_KEYS, tables.bucket_count(spark, name))
@@ -176,16 +197,36 @@ def load_incremental(spark: SparkSession, readings: DataFrame, name: str, today:
                      bounds: tuple | None = None) -> bool:
     """Upsert cleaned rows dated on or after ``today - days_back`` into the table.
 
-    Percentile bounds come from all indoor rows.  New ids get ``run_ts`` as
-    loaded_at; updated ids keep theirs.  An empty increment writes nothing
-    (returns False).
+    Percentile bounds come from all indoor rows.  The table must be registered.
+    """
+    return upsert_weather(spark, clean_readings(readings, bounds=bounds), name, today, run_ts, days_back)
+
+
+def upsert_weather(spark: SparkSession, cleaned: DataFrame, name: str, today: date, run_ts: datetime,
+                   days_back: int = 3) -> bool:
+    """Upsert the last of the recent ``cleaned`` rows of every id.
+
+    New ids get ``run_ts`` as loaded_at; updated ids keep theirs.  An empty increment
+    writes nothing (returns False).
     """
-    cutoff = today - timedelta(days=days_back)
-    cleaned = clean_readings(readings, bounds=bounds).where(F.col("noted_date") >= F.lit(cutoff))
+    cleaned = cleaned.where(F.col("noted_date") >= F.lit(today - timedelta(days=days_back)))
     rows = last_cleaned_per_id(cleaned).withColumn("loaded_at", instant(run_ts))
     return tables.upsert(spark, rows, name, WEATHER_KEYS, keep=["loaded_at"])
 
 
+def load_full_csv(spark: SparkSession, cleaned_dir: str, name: str, path: str, run_ts: datetime, buckets: int = 64) -> None:
+    """Full load of the weather table from the folder of cleaned readings."""
+    replace_weather(spark, ordered_cleaned_csv(spark, cleaned_dir), name, path, run_ts, buckets)
+
+
+def load_incremental_csv(spark: SparkSession, cleaned_dir: str, name: str, path: str, today: date, run_ts: datetime,
+                         days_back: int = 3, buckets: int = 64) -> bool:
+    """Incremental load from the folder of cleaned readings, also into a table that another process made."""
+    cleaned = ordered_cleaned_csv(spark, cleaned_dir)
+    ensure_weather_table(spark, name, path, buckets)
+    return upsert_weather(spark, cleaned, name, today, run_ts, days_back)
+
+
 def weather_table(spark: SparkSession, name: str) -> DataFrame:
     return tables.read_table(spark, name).drop(tables.BUCKET)
 
@@ -299,6 +340,17 @@ def sensor_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weather_table(spark, "weather_cleaned")
 
 
+def weather_cleaned_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The scheduled chain: write the cleaned CSV folder, then run the full and the incremental load from it."""
+    from quarry.sources.tables import table_location
+    root = run_folder(spark, "weather_csv")
+    cleaned, table = f"{root}/cleaned", f"{root}/weather_cleaned"
+    transform_readings(ordered_readings(spark, table_location(sf_dir, "sensor_readings")), cleaned, f"{root}/extremes")
+    load_full_csv(spark, cleaned, "weather_cleaned", table, INCREMENTAL_T1)
+    load_incremental_csv(spark, cleaned, "weather_cleaned", table, INCREMENTAL_TODAY, INCREMENTAL_T2, INCREMENTAL_DAYS_BACK)
+    return weather_table(spark, "weather_cleaned")
+
+
 def sensor_room_daily_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return room_daily_stats(read_table(spark, sf_dir, "sensor_readings"))
 
