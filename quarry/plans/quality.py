@@ -129,10 +129,9 @@ def ingest_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def session_docs_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write failing session documents unchanged to a quarantine folder; list them."""
     docs = read_table(spark, sf_dir, "session_docs")
-    failing = session_failures(docs)
     out = run_folder(spark, "session_quarantine")
-    failing.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("doc_seq", "session_id", "reason")
+    session_failures(docs).select(*docs.columns).write.parquet(out)
+    return session_failures(spark.read.schema(docs.schema).parquet(out)).select("doc_seq", "session_id", "reason")
 
 
 def document_landing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:

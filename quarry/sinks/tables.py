@@ -10,7 +10,7 @@ slice and leaves the others alone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -225,7 +225,8 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
            keep: Iterable[str] = (), stamp_on_update: dict | None = None,
-           version: str | None = None, changes: str | None = None, tracked: Sequence[str] = ()) -> bool:
+           version: str | None = None, changes: str | None = None, tracked: Sequence[str] = (),
+           guard: Callable[[], None] | None = None) -> bool:
     """Upsert ``source`` (one row per key) into table ``name``.
 
     Only buckets touched by ``source`` are read and rewritten (partition
@@ -236,7 +237,8 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
 
     ``changes`` names a new folder for the keys that the source inserts or updates, with
     the ``tracked`` columns ``before`` (NULL if inserted) and ``after``.  It is written before
-    the table, so no change can go unnoticed.
+    the table, so no change can go unnoticed.  ``guard`` is called when the new rows are
+    ready and before any file of the table changes; it may raise to stop the write.
     """
     columns = spark.table(name).columns
     part_col = BUCKET if BUCKET in columns else None
@@ -253,6 +255,8 @@ def upsert(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str
         rows = merge_rows(target, source, keys, columns, keep, stamp_on_update, version, part_col,
                           tracked if changes else ())
         with staged(rows) as merged:
+            if guard:
+                guard()
             if changes:
                 (merged.where("_changed").select(*keys, F.col("_before").alias("before"), F.struct(*tracked).alias("after"))
                  .write.parquet(changes))

@@ -59,6 +59,22 @@ LANDED = {
     "roster_docs": ROSTER_DOCS,
 }
 
+# Fields that newer documents carry under another name: newer name -> landed name.
+RENAMED_FIELDS = {
+    "route_docs": {"recommended_routes": "recommended_products"},
+    "review_docs": {"object_id": "product_id"},
+}
+
+
+def both_versions(name: str) -> StructType | None:
+    """Schema of landed table ``name`` with the fields of older and newer documents."""
+    if name not in LANDED:
+        return None
+    landed = LANDED[name]
+    return StructType([*landed.fields, *(StructField(new, landed[old].dataType)
+                                         for new, old in RENAMED_FIELDS.get(name, {}).items())])
+
+
 # Inside a pet document: {"pets": [{name, species, favFoods, birthYear, photo}]}.
 # birthYear is read as text so numbers, quoted numbers and padded text all
 # arrive intact and a strict cast can reject anything else.

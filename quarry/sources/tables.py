@@ -44,7 +44,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     UTC and every report date and hour is a UTC one.
     """
     apply_session_settings(spark)
-    return read_parquet(spark, table_location(folder, name), schemas.LANDED.get(name))
+    return landed_names(read_parquet(spark, table_location(folder, name), schemas.both_versions(name)), name)
+
+
+def landed_names(docs: DataFrame, name: str) -> DataFrame:
+    """Documents of both versions with newer field names brought under the landed ones."""
+    for new, old in schemas.RENAMED_FIELDS.get(name, {}).items():
+        docs = docs.withColumn(old, F.coalesce(old, new)).drop(new)
+    return docs
 
 
 def scan_order() -> Column:
@@ -63,7 +70,7 @@ def read_json_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     The schema omits the store's internal ``_id``; absent keys read as NULL.
     """
-    return spark.read.schema(schemas.LANDED[name]).json(path)
+    return landed_names(spark.read.schema(schemas.both_versions(name)).json(path), name)
 
 
 def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -22,15 +22,17 @@ idempotent, so a batch replayed after a failure changes nothing twice:
 - **Sensor daily means** are a native streaming aggregation in update mode;
   each batch upserts the changed (room, day) aggregates.
 
-One writer per target: Spark refuses to start a second active query on the
-same checkpoint, and each target has exactly one checkpoint.
+One writer at a time per target: Spark refuses a second active query on the same
+checkpoint, and an upsert stream holds its table's lease under the name of its
+checkpoint, so a stream with another checkpoint is refused too.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,9 @@ from quarry.plans import ingest
 from quarry.plans.sensor import indoor
 from quarry.session import apply_session_settings, checkpoint_root, run_folder
 from quarry.sinks import tables
+from quarry.sinks.leases import LeaseHeld, TableLease
 from quarry.sources import schemas
+from quarry.sources.tables import landed_names
 
 VERSION = "doc_seq"
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,10 +60,10 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     landings), picked up as they arrive.  ``fmt`` is ``parquet`` or ``json``
     (JSON lines, one document per line, as a document store exports them)."""
     apply_session_settings(spark)
-    reader = spark.readStream.schema(schemas.LANDED[name]).format(fmt)
+    reader = spark.readStream.schema(schemas.both_versions(name)).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(f"{folder}/{name}*.{fmt}")
+    return landed_names(reader.load(f"{folder}/{name}*.{fmt}"), name)
 
 
 def _now() -> datetime:
@@ -84,7 +88,7 @@ def stream_table_schema(c: ingest.Collection) -> StructType:
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, c: ingest.Collection,
-                 name: str, root: str) -> None:
+                 name: str, root: str, lease: TableLease | None = None) -> None:
     """Apply one micro-batch: quarantine incomplete rows, upsert the latest complete
     row per key with ``doc_seq`` as the version."""
     run_ts = _now()
@@ -96,20 +100,30 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, c: ingest
     good = last_per_key(typed.where("_ok").drop("_ok"), [c.key], VERSION)
     tables.upsert(spark, good, name, [c.key], keep=c.keep,
                   stamp_on_update={x: ts for x in c.stamp_on_update},
-                  version=VERSION)
+                  version=VERSION, guard=lease.check if lease else None)
 
 
 def start_upsert_stream(spark: SparkSession, stream: DataFrame, c: ingest.Collection,
                         name: str, root: str, checkpoint: str, buckets: int = 16,
-                        once: bool = True):
+                        once: bool = True, lease: TableLease | None = None):
     """Create the target if absent and run the upsert stream (to the end of the
-    available input when ``once``)."""
+    available input when ``once``).
+
+    The stream takes the table's lease first and renews it with every batch; ``LeaseHeld`` is
+    raised if another writer has it.  A ``lease`` passed in stays taken after the run.
+    """
+    own = lease or TableLease(stream.sparkSession, f"{root}/{c.table}", checkpoint)
+    own.take()
     tables.ensure_bucketed_table(spark, name, f"{root}/{c.table}", stream_table_schema(c), buckets)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, batch, batch_id, c, name, root)
+        own.take()
+        upsert_batch(batch.sparkSession, batch, batch_id, c, name, root, own)
 
-    return _run(stream, handler, checkpoint, once)
+    query = _run(stream, handler, checkpoint, once)
+    if once and lease is None:
+        own.release()
+    return query
 
 
 # -------------------------------------------------------------- de-duplicate
@@ -310,6 +324,44 @@ def stream_routes_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _upsert_query(spark, sf_dir, ingest.ROUTES)
 
 
+# The writers' clock: minutes after this time.
+LEASE_START = datetime(2026, 4, 1, tzinfo=timezone.utc)
+LEASE_SPLIT = datetime(2026, 2, 1)
+
+
+def sessions_sync_with_lease(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three writers with their own checkpoints compete for one session table.
+
+    A writes the earlier landings and stops without a word; B is refused five minutes later; after the lease
+    has run out C takes over and writes the rest; then A comes back and is refused.
+    """
+    root, checkpoint = _fresh(spark, "sessions_lease")
+    name, early = "sessions_with_lease", F.col("landed_at") < instant(LEASE_SPLIT)
+
+    def write(writer: str, minute: int, part=None) -> None:
+        def derive(docs: DataFrame, ts, carry: tuple) -> DataFrame:
+            return ingest.SESSIONS.derive(docs, ts, (*carry, F.lit(writer).alias("written_by")))
+
+        signed = dataclasses.replace(ingest.SESSIONS, derive=derive, schema=StructType(
+            [*ingest.SESSIONS.schema.fields, StructField("written_by", schemas.STR)]))
+        stream = read_stream(spark, sf_dir, "session_docs")
+        lease = TableLease(spark, f"{root}/{signed.table}", writer, lambda: LEASE_START + timedelta(minutes=minute))
+        start_upsert_stream(spark, stream if part is None else stream.where(part), signed, name, root,
+                            f"{checkpoint}/{writer}", lease=lease)
+
+    write("A", 0, early)
+    for writer, minute in (("B", 5), ("C", 15), ("A", 16)):
+        try:
+            write(writer, minute, ~early if writer == "C" else None)
+        except LeaseHeld:
+            if writer == "C":
+                raise
+        else:
+            if writer != "C":
+                raise RuntimeError(f"{writer} wrote to a table that another writer holds")
+    return tables.read_table(spark, name).select("session_id", VERSION, "user_id", "start_time", "end_time", "written_by")
+
+
 def stream_events_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     root, ck = _fresh(spark, "stream_events_dedupe")
     name = "stream_events_first"
@@ -334,6 +386,13 @@ def stream_sensor_daily_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------- independent SQL (DuckDB)
 # Final results of the deterministic streams over the whole landed table.
 
+SESSIONS_SYNC_WITH_LEASE_SQL = f"""
+SELECT * FROM (
+  SELECT session_id, doc_seq, user_id, {coll.iso_utc_sql('start_time')} AS start_time, {coll.iso_utc_sql('end_time')} AS end_time,
+         CASE WHEN landed_at < TIMESTAMP '{LEASE_SPLIT.isoformat(sep=' ')}' THEN 'A' ELSE 'C' END AS written_by
+  FROM session_docs WHERE user_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY doc_seq DESC) = 1"""
+
 STREAM_EVENTS_DEDUPE_SQL = f"""
 SELECT event_id, doc_seq, {coll.iso_utc_sql('timestamp')} AS event_time, event_type,
        details.path AS path

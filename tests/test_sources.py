@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from compare import rows_of
 from quarry.plans import collections as coll
 from quarry.plans import sensor
+from quarry.sources import schemas
 from quarry.sources.tables import read_json_documents, read_sensor_csv, read_table
 
 
@@ -35,3 +36,16 @@ def test_json_lines_documents_ingest_like_the_table(spark, odd, tmp_path):
     from_json = read_json_documents(spark, str(path), "ticket_docs")
     from_table = read_table(spark, odd, "ticket_docs")
     assert rows_of(coll.tickets(from_json)) == rows_of(coll.tickets(from_table))
+
+
+def test_old_and_new_field_names_are_read_together(spark, tmp_path):
+    """Made-up documents of both versions, as JSON lines and as Parquet."""
+    lines = ['{"user_id": "a", "recommended_products": ["p1", "p1"], "last_updated": "2026-01-01", "doc_seq": 1}',
+             '{"user_id": "b", "recommended_routes": ["p2"], "last_updated": "2026-01-01", "doc_seq": 2}',
+             '{"user_id": "c", "last_updated": "2026-01-01", "doc_seq": 3}']
+    (tmp_path / "routes.json").write_text("\n".join(lines))
+    found = read_json_documents(spark, str(tmp_path / "routes.json"), "route_docs")
+    assert found.columns == schemas.ROUTE_DOCS.fieldNames()
+    assert {r["user_id"]: r["recommended_products"] for r in found.collect()} == {"a": ["p1", "p1"], "b": ["p2"], "c": None}
+    spark.createDataFrame([("r", "p")], "review_id string, object_id string").write.parquet(str(tmp_path / "review_docs.parquet"))
+    assert read_table(spark, str(tmp_path), "review_docs").first()["product_id"] == "p"
