@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.text import byte_table, slices, text_buffer
+from quarry.llm.text import BYTE_VALUES, byte_table, mix, prefix_hashes, slices, span_hashes, text_buffer
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -29,6 +29,8 @@ BLOCK = 4096  # tokens; a multiple of 8, so that every block ends with a full by
 PART_BYTES = 32 << 20  # of text in one part of a token file
 NO_ID = np.iinfo(np.int64).min
 PRINTABLE = byte_table((0x21, 0x7E))
+KNOWN_WORDS = 2_000_000  # whose tokens a Python process keeps, about 40 bytes each
+CHECK_VALUES = mix(BYTE_VALUES)  # for a second hash of a word
 
 
 def pack_tokens(tokens: np.ndarray, bits: int) -> np.ndarray:
@@ -77,6 +79,37 @@ class Segment:
         return found[start - low * BLOCK:end - low * BLOCK]
 
 
+class KnownWords:
+    """Tokens of words that were encoded before, found by two 64-bit hashes."""
+
+    def __init__(self) -> None:
+        self.hash, self.check = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.tokens, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def append(self, tokens: np.ndarray, keep: bool = True) -> int:
+        """Put tokens behind the kept ones and return where they start; without ``keep`` the next call replaces them."""
+        start, end = self.used, self.used + len(tokens)
+        if end > len(self.tokens):
+            self.tokens = np.concatenate([self.tokens[:start], np.zeros(end, np.uint32)])
+        self.tokens[start:end] = tokens
+        self.used = end if keep else start
+        return start
+
+    def find(self, hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are known, and their places."""
+        place = np.minimum(np.searchsorted(self.hash, hashes), max(len(self.hash) - 1, 0))
+        if not len(self.hash):
+            return np.zeros(len(hashes), bool), place
+        return (self.hash[place] == hashes) & (self.check[place] == checks), place
+
+    def add(self, hashes: np.ndarray, checks: np.ndarray, start: np.ndarray, count: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        place = np.searchsorted(self.hash, hashes[order])
+        for name, values in (("hash", hashes), ("check", checks), ("start", start), ("count", count)):
+            setattr(self, name, np.insert(getattr(self, name), place, values[order]))
+
+
 class Encoder:
     """Encodes many texts at once, each distinct word only once where the vocabulary allows it.
 
@@ -93,6 +126,7 @@ class Encoder:
                          and split.get("use_regex", True) and not config.get("normalizer"))
         vocabulary = self.tokenizer.get_vocab()
         self.bits = max(vocabulary.values()).bit_length()
+        self.known = KnownWords()
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of text behind a token
         for token, number in vocabulary.items():
             self.width[number] = len(token)
@@ -102,6 +136,25 @@ class Encoder:
         count = np.array([len(x) for x in found], np.int64)
         return np.concatenate([np.array(x, np.uint32) for x in found] or [np.zeros(0, np.uint32)]), count
 
+    def _word_tokens(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens of distinct words start among the known ones, and how many there are."""
+        if len(self.known.hash) > KNOWN_WORDS:
+            self.known = KnownWords()
+        data, at = text_buffer(words)
+        hashes, checks = (mix(span_hashes(prefix_hashes(data, v), at[:-1], at[1:])) for v in (BYTE_VALUES, CHECK_VALUES))
+        seen, place = self.known.find(hashes, checks)
+        start, count = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        start[seen], count[seen] = self.known.start[place[seen]], self.known.count[place[seen]]
+        if not seen.all():
+            data, at = text_buffer(words.filter(pa.array(~seen)))
+            step = np.searchsorted(at, np.arange(0, len(data), 1 << 14))  # long texts are slow to encode
+            ends = np.append(step, len(at) - 1)[1:]
+            joined, _ = self._tokens([data[a:b].tobytes().decode() for a, b in zip(at[step], at[ends], strict=True)])
+            begins = np.searchsorted(np.concatenate([[0], np.cumsum(self.width[joined])]), at)
+            start[~seen], count[~seen] = begins[:-1] + self.known.append(joined), np.diff(begins)
+            self.known.add(hashes[~seen], checks[~seen], start[~seen], count[~seen])
+        return start, count
+
     def encode(self, data: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, each followed by ``end``, and the number of the first token of each."""
         texts = len(first) - 1
@@ -118,22 +171,17 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cut) - 1, [None, pa.py_buffer(cut.astype(np.int64)), pa.py_buffer(data)])
         own, own_count = self._tokens([x.decode("utf-8", "replace") for x in pieces.filter(pa.array(alone)).to_pylist()])
         words = pieces.filter(pa.array(~alone)).dictionary_encode()
-        distinct, at = text_buffer(words.dictionary)
-        step = np.searchsorted(at, np.arange(0, len(distinct), 1 << 14))  # long texts are slow to encode
-        ends = np.append(step, len(at) - 1)[1:]
-        joined, _ = self._tokens([distinct[a:b].tobytes().decode() for a, b in
-                                  zip(at[step], at[ends], strict=True)])
-        begins = np.searchsorted(np.concatenate([[0], np.cumsum(self.width[joined])]), at)
-
-        pool = np.concatenate([own, joined, np.array([end], np.uint32)])
+        word_start, word_count = self._word_tokens(words.dictionary)
+        own_start = self.known.append(np.append(own, np.uint32(end)), keep=False)
+
         start, count = np.zeros(len(cut) - 1, np.int64), np.zeros(len(cut) - 1, np.int64)
-        start[alone], count[alone] = np.cumsum(own_count) - own_count, own_count
+        start[alone], count[alone] = np.cumsum(own_count) - own_count + own_start, own_count
         word = words.indices.to_numpy()
-        start[~alone], count[~alone] = begins[word] + len(own), np.diff(begins)[word]
+        start[~alone], count[~alone] = word_start[word], word_count[word]
         after = np.searchsorted(cut, first[1:])
-        start, count = np.insert(start, after, len(pool) - 1), np.insert(count, after, 1)
+        start, count = np.insert(start, after, own_start + len(own)), np.insert(count, after, 1)
         upto = np.concatenate([[0], np.cumsum(count)])
-        tokens = pool[np.arange(upto[-1]) - np.repeat(upto[:-1] - start, count)]
+        tokens = self.known.tokens[np.arange(upto[-1]) - np.repeat(upto[:-1] - start, count)]
         return tokens, np.concatenate([[0], upto[after + np.arange(1, texts + 1)]])
 
 
