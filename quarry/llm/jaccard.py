@@ -194,7 +194,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     found = (docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
              .withColumn("at", place - 1).mapInArrow(collect_sets, "id long, grams binary"))
-    return found.join(wanted, "id", "left_semi").distinct()
+    return found.join(wanted, "id", "left_semi").repartition("id").distinct()  # so joins by id move the sets no further
 
 
 def _possible(pairs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -207,7 +207,8 @@ def _possible(pairs: DataFrame, signed: DataFrame) -> DataFrame:
             most = (100 - PERCENT) * batch.column("sizes").to_numpy() // (100 + PERCENT)
             yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
 
-    about = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "bins").distinct()
+    about = (signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "bins")
+             .repartition("doc_id").distinct())  # so joins by id move the histograms no further
     left = about.select(F.col("doc_id").alias("a"), F.col("bins").alias("left"), F.col("n_shingles").alias("size"))
     right = about.select(F.col("doc_id").alias("b"), F.col("bins").alias("right"), F.col("n_shingles").alias("other"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", (F.col("size") + F.col("other")).alias("sizes"))
