@@ -4,9 +4,10 @@ Learned filters run over every byte of a text.  Their strongest responses are
 taken per chunk (chunks overlap by half), averaged over the document's chunks
 and combined into one probability that the document is of good quality.
 
-Training runs on the driver over a bounded, documented sample of labelled
-documents (``SAMPLE_PER_CLASS`` per label, ``CHUNKS`` random chunks of each);
-scoring is one map over all documents without a shuffle.
+Training runs on the driver over the whole texts of a bounded, documented sample of
+labelled documents (``SAMPLE_PER_CLASS`` per label).  The sample and its order depend on the
+documents alone, so the same documents give the same scores on any cluster.  Scoring is
+one map over all documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from quarry.llm.text import slices, text_buffer
 from quarry.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 2000
-CHUNKS = 4
 CELL = 256  # positions; a chunk is two neighbouring cells
 WIDTH, DEPTH, FILTERS = 5, 6, 24
 STEPS, BATCH = 500, 48
@@ -83,8 +83,40 @@ def probability(net: Network, features: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(features.astype(np.float64) @ net.weights + net.offset[0])))
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, good_share: float, seed: int = 1) -> Network:
-    """Fit the network with Adam on chunks of shape (documents, CHUNKS, 2 * CELL).
+class Cells(NamedTuple):
+    """Whole texts cut into cells of CELL places at which a window can lie."""
+    data: np.ndarray  # (cells, CELL + WIDTH - 1) bytes
+    places: np.ndarray  # windows inside the text, CELL but in a text's last cell
+    first: np.ndarray  # first cell of each text
+    count: np.ndarray
+
+
+def cut_cells(texts: list[bytes]) -> Cells:
+    """Cells of texts that have WIDTH bytes or more."""
+    size = np.array([len(t) for t in texts], np.int64)
+    count = -(-(size - WIDTH + 1) // CELL)
+    first = np.cumsum(count) - count
+    number = np.arange(count.sum()) - np.repeat(first, count)
+    begin = np.repeat(np.cumsum(size) - size, count) + number * CELL
+    data = np.frombuffer(b"".join(texts) + bytes(CELL + WIDTH), np.uint8)
+    return Cells(data[begin[:, None] + np.arange(CELL + WIDTH - 1)],
+                 np.minimum(np.repeat(size - WIDTH + 1, count) - number * CELL, CELL), first, count)
+
+
+def _peaks(net: Network, cells: Cells, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and strength of every filter's strongest response in each of the cells ``own``."""
+    found = []
+    for k in range(0, len(own), 256):
+        part = own[k:k + 256]
+        seen = _windows(net, cells.data[part]) @ net.filters
+        seen[np.arange(CELL) >= cells.places[part][:, None]] = -np.inf
+        at = seen.argmax(1)
+        found.append((at, np.take_along_axis(seen, at[:, None], 1)[:, 0]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def train(texts: list[bytes], labels: np.ndarray, good_share: float, seed: int = 1) -> Network:
+    """Fit the network with Adam on whole texts of WIDTH bytes or more.
 
     Labels are drawn equally often; the offset is then moved to ``good_share``,
     the share of good documents among all labelled ones.
@@ -95,53 +127,51 @@ def train(chunks: np.ndarray, labels: np.ndarray, good_share: float, seed: int =
     params = [p.astype(np.float32) for p in params]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     by_label = [np.flatnonzero(labels == k) for k in (0, 1)]
+    cells = cut_cells(texts)
     for step in range(1, STEPS + 1):
         pick = np.concatenate([rng.choice(rows, BATCH // 2) for rows in by_label])
-        net, data, truth = Network(*params), chunks[pick], labels[pick]
-        windows = _windows(net, data)
-        seen = net.filters.T @ windows.swapaxes(2, 3)  # (documents, CHUNKS, FILTERS, places)
-        at = seen.argmax(3)
-        top = np.take_along_axis(seen, at[..., None], 3)[..., 0] + net.bias
-        features = np.maximum(top, 0).mean(1)
+        net, truth, count = Network(*params), labels[pick], cells.count[pick]
+        first = np.cumsum(count) - count
+        doc = np.repeat(np.arange(len(pick)), count)
+        own = np.arange(len(doc)) + np.repeat(cells.first[pick] - first, count)
+        at, peak = _peaks(net, cells, own)
+
+        # A chunk's response is the stronger one of its two cells; a text's is the mean over its chunks.
+        share = np.zeros_like(peak)
+        share[first[count == 1]] = 1
+        chunk = np.flatnonzero(np.append(doc[1:] == doc[:-1], False))
+        ahead = peak[chunk] >= peak[chunk + 1]
+        share[chunk] += ahead
+        share[chunk + 1] += ~ahead
+        share /= np.maximum(count - 1, 1)[doc][:, None]
+        top = peak + net.bias
+        features = np.add.reduceat(share * np.maximum(top, 0), first)
         error = (probability(net, features) - truth).astype(np.float32) / BATCH
-        back = error[:, None, None] * net.weights * (top > 0) / CHUNKS
-        doc, chunk = np.ogrid[:len(pick), :CHUNKS]
-        won = windows[doc[..., None], chunk[..., None], at]  # windows behind each peak
-        by_byte = np.zeros_like(net.bytes_)
-        spread = (back[..., None] * net.filters.T).reshape(*back.shape, WIDTH, DEPTH)
-        for k in range(WIDTH):
-            np.add.at(by_byte, data[doc[..., None], chunk[..., None], at + k], spread[..., k, :])
-        slopes = [by_byte, np.einsum("dcf,dcfw->wf", back, won), back.sum((0, 1)),
-                  features.T @ error + 1e-4 * net.weights, error.sum(keepdims=True)]
+
+        back = error[doc][:, None] * net.weights * (top > 0) * share
+        cell, number = np.nonzero(back)
+        pull = back[cell, number]
+        won = cells.data[own[cell][:, None], at[cell, number][:, None] + np.arange(WIDTH)]  # bytes behind each peak
+        by_byte = np.bincount((won[..., None] * np.int64(DEPTH) + np.arange(DEPTH)).ravel(),
+                              (pull[:, None] * net.filters.T[number]).ravel(), 256 * DEPTH).reshape(256, DEPTH)
+        by_filter = np.zeros((FILTERS, WIDTH * DEPTH), np.float32)
+        np.add.at(by_filter, number, pull[:, None] * net.bytes_[won].reshape(len(won), -1))
+        slopes = [by_byte, by_filter.T, back.sum(0), features.T @ error + 1e-4 * net.weights, error.sum(keepdims=True)]
         for p, g, (m, v) in zip(params, slopes, moments, strict=True):
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
-            p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+            p -= 0.02 * (1 - step / (STEPS + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     params[4] = params[4] + np.float32(np.log(good_share / (1 - good_share)))
     return Network(*params)
 
 
-def _sampled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_buffer(batch.column("text"))
-        rng = np.random.default_rng(len(data))
-        rows = []
-        for low, high in zip(offsets[:-1], offsets[1:], strict=True):
-            starts = rng.integers(low, max(low, high - 2 * CELL) + 1, CHUNKS)
-            rows.append(b"".join(data[s:min(s + 2 * CELL, high)].tobytes().ljust(2 * CELL, b"\0")
-                                 for s in starts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows, pa.binary()), batch.column("quality").cast(pa.int32())],
-            names=["chunks", "quality"])
-
-
 def fit_quality(docs: DataFrame, labels: DataFrame, trainable: Column | None = None,
                 sample_per_class: int = SAMPLE_PER_CLASS) -> Network | None:
     """Train on at most ``sample_per_class`` documents of each label.
 
     ``trainable`` is a condition on ``doc_id`` that keeps rows out of training.
-    Labels other than 0 and 1, null ids and ids without a text are passed
-    over.  None when either label has no document to learn from.
+    Labels other than 0 and 1, null ids and ids whose text has fewer than WIDTH bytes are
+    passed over.  None when either label has no document to learn from.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     if trainable is not None:
@@ -153,15 +183,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trainable: Column | None = N
     order = [F.xxhash64("doc_id", "quality"), "doc_id"]
     picked = (known.where("quality = 0").orderBy(*order).limit(sample_per_class)
               .unionByName(known.where("quality = 1").orderBy(*order).limit(sample_per_class)))
-    rows = (docs.select("doc_id", "text").where("text is not null")
+    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= WIDTH)
             .join(F.broadcast(picked), "doc_id")  # bounded by sample_per_class
-            .mapInArrow(_sampled_chunks, "chunks binary, quality int").limit(4 * sample_per_class)
-            .toPandas().sort_values(["quality", "chunks"]))
-    truth = rows["quality"].to_numpy()
+            .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect())
+    rows = sorted((r["quality"], bytes(r["text"])) for r in rows)
+    truth = np.array([quality for quality, _ in rows])
     if len(np.unique(truth)) < 2:
         return None
-    chunks = np.frombuffer(b"".join(rows["chunks"]), np.uint8).reshape(-1, CHUNKS, 2 * CELL)
-    return train(chunks, truth, counts[1] / (counts[0] + counts[1]))
+    return train([text for _, text in rows], truth, counts[1] / (counts[0] + counts[1]))
 
 
 def score_quality(docs: DataFrame, net: Network | None) -> DataFrame:
