@@ -28,7 +28,9 @@ MAGIC = 0x314B4F54  # "TOK1"
 BLOCK = 4096  # tokens; a multiple of 8, so that every block ends with a full byte
 PART_BYTES = 32 << 20  # of text in one part of a token file
 NO_ID = np.iinfo(np.int64).min
-PRINTABLE = byte_table((0x21, 0x7E))
+PRINTABLE, LETTER = byte_table((0x21, 0x7E)), byte_table((0x41, 0x5A), (0x61, 0x7A))
+MARKS = ".,"
+MARK = byte_table(*((ord(m), ord(m)) for m in MARKS))
 KNOWN_WORDS = 2_000_000  # whose tokens a Python process keeps, about 40 bytes each
 CHECK_VALUES = mix(BYTE_VALUES)  # for a second hash of a word
 
@@ -113,8 +115,9 @@ class KnownWords:
 class Encoder:
     """Encodes many texts at once, each distinct word only once where the vocabulary allows it.
 
-    Byte-level vocabularies split a text before every space that follows a printable ASCII
-    character, whatever comes around it, so the pieces between can be encoded apart.
+    Byte-level vocabularies split a text before every space that follows a printable ASCII character,
+    and between an ASCII letter and a full stop or comma that such a space follows, whatever comes
+    around it.  So the pieces between can be encoded apart, and words with and without such a mark are one.
     """
 
     def __init__(self, definition: str):
@@ -125,6 +128,8 @@ class Encoder:
         self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                          and split.get("use_regex", True) and not config.get("normalizer"))
         vocabulary = self.tokenizer.get_vocab()
+        self.marks = np.array([vocabulary.get(m, -1) for m in MARKS])
+        self.by_piece &= bool((self.marks >= 0).all())
         self.bits = max(vocabulary.values()).bit_length()
         self.known = KnownWords()
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of text behind a token
@@ -147,7 +152,7 @@ class Encoder:
         start[seen], count[seen] = self.known.start[place[seen]], self.known.count[place[seen]]
         if not seen.all():
             data, at = text_buffer(words.filter(pa.array(~seen)))
-            step = np.searchsorted(at, np.arange(0, len(data), 1 << 14))  # long texts are slow to encode
+            step = np.searchsorted(at, np.arange(0, len(data), 1 << 10))  # long texts are slow to encode
             ends = np.append(step, len(at) - 1)[1:]
             joined, _ = self._tokens([data[a:b].tobytes().decode() for a, b in zip(at[step], at[ends], strict=True)])
             begins = np.searchsorted(np.concatenate([[0], np.cumsum(self.width[joined])]), at)
@@ -163,21 +168,27 @@ class Encoder:
         if self.by_piece:
             cut = edge.copy()
             cut[1:-1] |= (data[1:] == 0x20) & PRINTABLE[data[:-1]]
+            mark = np.zeros(len(data), bool)
+            mark[1:] = MARK[data[1:]] & LETTER[data[:-1]] & cut[2:] & ~edge[2:] & ~edge[1:-1]
+            cut[:-1] |= mark
             cut = np.flatnonzero(cut)
+            mark = mark[cut[:-1]]
             alone = edge[cut[:-1]] | (edge[cut[1:]] & ~PRINTABLE[data[cut[1:] - 1]])
         else:
             cut = np.flatnonzero(edge)
-            alone = np.ones(len(cut) - 1, bool)
+            alone, mark = np.ones(len(cut) - 1, bool), np.zeros(len(cut) - 1, bool)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cut) - 1, [None, pa.py_buffer(cut.astype(np.int64)), pa.py_buffer(data)])
         own, own_count = self._tokens([x.decode("utf-8", "replace") for x in pieces.filter(pa.array(alone)).to_pylist()])
-        words = pieces.filter(pa.array(~alone)).dictionary_encode()
+        shared = ~alone & ~mark
+        words = pieces.filter(pa.array(shared)).dictionary_encode()
         word_start, word_count = self._word_tokens(words.dictionary)
-        own_start = self.known.append(np.append(own, np.uint32(end)), keep=False)
+        own_start = self.known.append(np.concatenate([own, [end], self.marks]).astype(np.uint32), keep=False)
 
         start, count = np.zeros(len(cut) - 1, np.int64), np.zeros(len(cut) - 1, np.int64)
         start[alone], count[alone] = np.cumsum(own_count) - own_count + own_start, own_count
         word = words.indices.to_numpy()
-        start[~alone], count[~alone] = word_start[word], word_count[word]
+        start[shared], count[shared] = word_start[word], word_count[word]
+        start[mark], count[mark] = own_start + len(own) + 1 + (data[cut[:-1][mark]] == ord(MARKS[1])), 1
         after = np.searchsorted(cut, first[1:])
         start, count = np.insert(start, after, own_start + len(own)), np.insert(count, after, 1)
         upto = np.concatenate([[0], np.cumsum(count)])
