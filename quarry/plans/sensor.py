@@ -5,10 +5,9 @@ per-room / per-hour profiles.
 Cleaned readings are handed on as a CSV folder.  It also holds the file and row that each reading came
 from, so the loads can keep an id's last reading although the rows of a folder have no order.
 
-The clip bounds are two scalars computed by one distributed aggregation
-(``percentile`` keeps a value -> count map per task, bounded by the number of
-distinct temperatures, and merges maps); they then enter the plan as literals,
-so the range filter is pushed into the Parquet scan.
+The clip bounds are two scalars found by a few distributed aggregations (see
+``operators.quantiles``); they then enter the plan as literals, so the range filter
+is pushed into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from quarry.functions.times import instant, local_minute, local_minute_date
+from quarry.operators.quantiles import exact_percentiles
 from quarry.session import run_folder
 from quarry.sinks import csv_files, tables
 from quarry.sources import schemas
@@ -39,16 +39,13 @@ def indoor(readings: DataFrame) -> DataFrame:
 
 def percentile_bounds(readings: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
     """One row: n, exact ``lo`` and ``hi`` percentiles (linear interpolation) of indoor temp."""
-    rows = indoor(readings).where(F.col("temp").isNotNull())
-    q = F.percentile(F.col("temp"), F.array(F.lit(lo), F.lit(hi)))
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return agg.select("n", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p95"))
+    size, found = exact_percentiles(indoor(readings), "temp", [lo, hi])
+    return readings.sparkSession.createDataFrame([(size, *found)], "n long, p05 double, p95 double")
 
 
 def clip_bounds(readings: DataFrame, lo: float = 0.05, hi: float = 0.95) -> tuple[float | None, float | None]:
-    """The two clip bounds as Python floats (one small aggregation)."""
-    row = percentile_bounds(readings, lo, hi).first()
-    return row["p05"], row["p95"]
+    """The two clip bounds as Python floats."""
+    return tuple(exact_percentiles(indoor(readings), "temp", [lo, hi])[1])
 
 
 def within_bounds(readings: DataFrame, bounds: tuple[float | None, float | None]) -> DataFrame:
