@@ -82,22 +82,24 @@ def tickets(docs: DataFrame, extra: Sequence[str] = (),
             required: Sequence[str] = ("user_id", "status", "issue_type",
                                        "created_at", "updated_at")) -> DataFrame:
     """Ingested tickets with created_at / updated_at instants,
-    resolution_seconds, messages_count, again_messages and reopened."""
-    first = _first(docs, "ticket_id", ["user_id", "status", "issue_type", "messages",
-                                       "created_at", "updated_at", *extra])
+    resolution_seconds, messages_count, again_messages and reopened.
+
+    Messages are counted before the dedupe, so their texts are not moved."""
+    counted = docs.withColumns({
+        "messages_count": F.coalesce(F.size("messages"), F.lit(0)).cast("int"),
+        "again_messages": F.coalesce(F.size(said_again()), F.lit(0)).cast("int")})
+    first = _first(counted, "ticket_id", ["user_id", "status", "issue_type", "messages_count", "again_messages",
+                                          "created_at", "updated_at", *extra])
     created, updated = iso_instant("created_at"), iso_instant("updated_at")
-    typed = first.select("ticket_id", "user_id", "status", "issue_type", "messages",
+    typed = first.select("ticket_id", "user_id", "status", "issue_type", "messages_count", "again_messages",
                          created.alias("created_at"), updated.alias("updated_at"), *extra)
     for c in required:
         typed = typed.where(F.col(c).isNotNull())
-    again = F.coalesce(F.size(said_again()), F.lit(0)).cast("int")
     return typed.select(
         "*",
         F.when(F.col("status").isin(*RESOLVED_STATUSES),
                whole_seconds("created_at", "updated_at")).alias("resolution_seconds"),
-        F.coalesce(F.size("messages"), F.lit(0)).cast("int").alias("messages_count"),
-        again.alias("again_messages"),
-        ((F.col("status") == "closed") & (again > 0)).alias("reopened"))
+        ((F.col("status") == "closed") & (F.col("again_messages") > 0)).alias("reopened"))
 
 
 def routes(docs: DataFrame) -> DataFrame:

@@ -104,15 +104,15 @@ def event_type_counts(events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- tickets
 
-def first_response(tickets: DataFrame) -> DataFrame:
+def first_response(ticket_docs: DataFrame) -> DataFrame:
     """Per ticket: earliest support message instant and seconds from creation to it."""
     support_times = F.transform(
         F.filter("messages", lambda m: m["sender"] == "support"),
         lambda m: iso_instant(m["timestamp"]))
     first_at = F.array_min(F.array_compact(support_times))
     user_msgs = F.coalesce(F.size(F.filter("messages", lambda m: m["sender"] == "user")), F.lit(0))
-    out = tickets.select("ticket_id", "issue_type", "status", "created_at",
-                         first_at.alias("first_response_at"), user_msgs.cast("int").alias("user_messages"))
+    out = coll.tickets(ticket_docs.withColumns({"first_response_at": first_at, "user_messages": user_msgs.cast("int")}),
+                       extra=["first_response_at", "user_messages"])
     return out.select("ticket_id", "issue_type", "status", "first_response_at",
                       whole_seconds("created_at", "first_response_at").cast("long")
                       .alias("first_response_seconds"), "user_messages")
@@ -293,7 +293,7 @@ def daily_event_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ticket_first_response_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return first_response(_tickets(spark, sf_dir))
+    return first_response(read_table(spark, sf_dir, "ticket_docs"))
 
 
 def ticket_reopen_rate_by_issue(spark: SparkSession, sf_dir: str) -> DataFrame:
