@@ -40,7 +40,8 @@ def indoor(readings: DataFrame) -> DataFrame:
 def percentile_bounds(readings: DataFrame, lo: float = 0.05, hi: float = 0.95) -> DataFrame:
     """One row: n, exact ``lo`` and ``hi`` percentiles (linear interpolation) of indoor temp."""
     size, found = exact_percentiles(indoor(readings), "temp", [lo, hi])
-    return readings.sparkSession.createDataFrame([(size, *found)], "n long, p05 double, p95 double")
+    low, high = (F.lit(x).cast("double") for x in found)
+    return readings.sparkSession.range(1).select(F.lit(size).cast("long").alias("n"), low.alias("p05"), high.alias("p95"))
 
 
 def clip_bounds(readings: DataFrame, lo: float = 0.05, hi: float = 0.95) -> tuple[float | None, float | None]:
