@@ -3,7 +3,8 @@
 Texts are packed into compressed blocks.  A block asks each bucket once for
 everything that it wants to know there (distinct keys only, so a key that occurs in a
 third of all texts costs one entry per block), a bucket answers all blocks together, and
-each block gets its answers back.  Work spreads over blocks and buckets, whose sizes
+each block gets its answers back.  Only buckets that own one of its keys get a message, so
+there are never more messages than keys.  Work spreads over blocks and buckets, whose sizes
 do not grow with the data.
 """
 
@@ -23,6 +24,7 @@ from quarry.session import checkpoint_root
 BLOCK_BYTES = 4 << 20
 BUCKET_TEXT = 24 << 20  # bytes of text for each bucket
 ANSWER = "bucket int, block long, body binary"
+SHORT = 256  # bytes; shorter messages are not worth compressing
 
 
 def squeeze(*arrays: np.ndarray) -> bytes:
@@ -41,6 +43,23 @@ def expand(body: bytes, *kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(c[0].as_buffer(), k) for c, k in zip(batch.columns, kinds, strict=True)]
 
 
+def write_message(*arrays: np.ndarray) -> bytes:
+    """Arrays as a message: four bytes for the size of each, then their bytes."""
+    body = b"".join(a.tobytes() for a in arrays)
+    if len(body) > SHORT:
+        body = pa.compress(body, "zstd", asbytes=True)
+    return np.array([a.nbytes for a in arrays], np.uint32).tobytes() + body
+
+
+def read_message(message: bytes, *kinds: type) -> list[np.ndarray]:
+    """The arrays of ``write_message``, with the given element types."""
+    ends = np.cumsum(np.frombuffer(message, np.uint32, len(kinds)), dtype=np.int64).tolist()
+    body = message[4 * len(kinds):]
+    if ends[-1] > SHORT:
+        body = pa.decompress(body, ends[-1], "zstd", asbytes=True)
+    return [np.frombuffer(body[a:b], k) for a, b, k in zip([0, *ends], ends, kinds)]
+
+
 class Block:
     """Texts of one block: their ids and flags, all bytes, and where each text begins."""
 
@@ -94,8 +113,15 @@ def each_block(blocks: DataFrame, work: Callable, schema: str, answers: DataFram
     return blocks.mapInArrow(run, schema)
 
 
-def request_rows(block: int, buckets: np.ndarray, bodies: list[bytes]) -> pa.RecordBatch:
-    """What a block asks of each bucket, or a bucket answers each block, as rows."""
+def request_rows(block: int, write: Callable[..., bytes], *places: np.ndarray) -> pa.RecordBatch:
+    """What a block asks, one row for each bucket that owns a key.
+
+    ``places``: the sorted buckets of the keys of each kind; ``write`` makes a message from one slice of each kind.
+    """
+    buckets = np.unique(np.concatenate(places))
+    own = [map(slice, np.searchsorted(p, buckets).tolist(), np.searchsorted(p, buckets, "right").tolist())
+           for p in places]
+    bodies = [write(*slices_) for slices_ in zip(*own, strict=True)]
     return pa.RecordBatch.from_arrays(
         [pa.array(buckets, pa.int32()), pa.array(np.full(len(bodies), block), pa.int64()),
          pa.array(bodies, pa.binary())], names=["bucket", "block", "body"])

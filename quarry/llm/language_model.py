@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, expand, pack_blocks,
-                               request_rows, squeeze)
+from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, pack_blocks, read_message,
+                               request_rows, write_message)
 from quarry.llm.text import FOLDED_VALUES, NOT_SPACE, eight_bytes, mix, prefix_hashes, span_hashes
 from quarry.sources.tables import read_table
 
@@ -184,6 +184,22 @@ def _pair_counts(blocks: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _word_totals(blocks: DataFrame) -> tuple[int, int]:
+    """How many words and ends the training texts have, and how many different ones."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = Block(batch.slice(k, 1).to_pylist()[0])
+                words, text = word_hashes(block)
+                keys, times = np.unique(words[block.flags[text]] >> np.uint64(1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(times, pa.int64())],
+                                                 names=["word", "times"])
+
+    words = blocks.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    total, kinds = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    return total, kinds
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores of every row of ``docs`` (``doc_id``, ``text``, ``flag``: whether to learn from it).
 
@@ -197,36 +213,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     buckets = bucket_count(docs)
     blocks = pack_blocks(docs)
     pairs = _pair_counts(blocks)
+    total, kinds = _word_totals(blocks)
 
     def ask(block: Block, _: list) -> pa.RecordBatch:
         (grams, gram_count, gram_at), (words, word_count, word_at) = (
             questions(keys, block.flags[text], bucket) for keys, text, bucket in buckets_of(block, buckets))
-        cut_g = np.searchsorted(gram_at, np.arange(buckets + 1))
-        cut_w = np.searchsorted(word_at, np.arange(buckets + 1))
-        return request_rows(block.number, np.arange(buckets), [
-            squeeze(grams[a:b], gram_count[a:b], words[c:d], word_count[c:d])
-            for a, b, c, d in zip(cut_g[:-1], cut_g[1:], cut_w[:-1], cut_w[1:], strict=True)])
+        return request_rows(block.number, lambda g, w: write_message(grams[g], gram_count[g], words[w], word_count[w]),
+                            gram_at, word_at)
 
     def answer(bodies: list[bytes]) -> list[bytes]:
-        asked = [expand(b, np.uint64, np.int64, np.uint64, np.int64) for b in bodies]
+        asked = [read_message(b, np.uint64, np.int64, np.uint64, np.int64) for b in bodies]
         grams, same = np.unique(np.concatenate([a[0] for a in asked]), return_inverse=True)
         counts = np.bincount(same, np.concatenate([a[1] for a in asked]), len(grams))
         levels = build_trie(grams[counts > 0], counts[counts > 0], pairs)
         scores = log_probabilities(levels, grams)[same].astype(np.float32)
         words, same_word = np.unique(np.concatenate([a[2] for a in asked]), return_inverse=True)
         seen = np.bincount(same_word, np.concatenate([a[3] for a in asked]), len(words)).astype(np.int64)
-        totals = np.array([seen.sum(), (seen > 0).sum()])
         at_g, at_w = (np.cumsum([0, *[len(a[k]) for a in asked]]) for k in (0, 2))
-        return [squeeze(scores[a:b], seen[same_word[c:d]], totals)
+        return [write_message(scores[a:b], seen[same_word[c:d]])
                 for a, b, c, d in zip(at_g[:-1], at_g[1:], at_w[:-1], at_w[1:], strict=True)]
 
     def finish(block: Block, answers: list) -> pa.RecordBatch:
-        got = [expand(body, np.float32, np.int64, np.int64) for _, body in answers]
+        got = [read_message(body, np.float32, np.int64) for _, body in answers]
         texts = len(block.ids)
         (chance, gram_text), (seen, word_text) = (
             replies(*asked, np.concatenate([g[k] for g in got])) for k, asked in enumerate(buckets_of(block, buckets)))
         score = np.bincount(gram_text, chance, texts)
-        total, kinds = sum(g[2] for g in got)
         tokens = np.bincount(word_text, minlength=texts)
         base = (np.bincount(word_text, np.log10(seen + SMOOTH), texts)
                 - tokens * np.log10(total + SMOOTH * (kinds + 1)))

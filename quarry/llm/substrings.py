@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, expand, pack_blocks,
-                               request_rows, squeeze)
+from quarry.llm.blocks import (ANSWER, Block, answered, bucket_count, each_block, pack_blocks, read_message,
+                               request_rows, write_message)
 from quarry.llm.text import BASE, eight_bytes, mix, powers, prefix_hashes, span_hashes
 from quarry.sources.tables import read_table
 
@@ -170,18 +170,18 @@ def piece_requests(block: Block, pieces: Pieces, ids: np.ndarray, buckets: int)
 
 def shared_anchors(bodies: list[bytes]) -> list[bytes]:
     """For each block, which of its anchors occur in other texts as well."""
-    asked = [expand(b, np.uint32, np.bool_) for b in bodies]
+    asked = [read_message(b, np.uint32, np.bool_) for b in bodies]
     anchors = np.concatenate([a[0] for a in asked])
     keys, same, count = np.unique(anchors, return_inverse=True, return_counts=True)
     shared = count > 1
     shared[same[np.concatenate([a[1] for a in asked])]] = True
     found, at = shared[same], np.cumsum([0, *[len(a[0]) for a in asked]])
-    return [squeeze(found[a:b]) for a, b in pairwise(at)]
+    return [write_message(found[a:b]) for a, b in pairwise(at)]
 
 
 def earlier_windows(bodies: list[bytes]) -> list[bytes]:
     """For each block, which windows of its pieces also lie in a document with a smaller id."""
-    asked = [expand(b, np.int64, np.uint8, np.uint8) for b in bodies]
+    asked = [read_message(b, np.int64, np.uint8, np.uint8) for b in bodies]
     owner, windows = (np.concatenate([a[k] for a in asked]).astype(np.int64) for k in (0, 1))
     data = np.concatenate([a[2] for a in asked])
     length = windows + LENGTH - 1
@@ -226,7 +226,7 @@ def earlier_windows(bodies: list[bytes]) -> list[bytes]:
     spot = ranges(begin[leader], windows)
     found = early[spot] | np.repeat(owner[leader] < owner, windows)
     at = np.concatenate([[0], np.cumsum(windows)])[np.cumsum([0, *[len(a[0]) for a in asked]])]
-    return [squeeze(np.packbits(found[a:b]), np.array([b - a])) for a, b in pairwise(at)]
+    return [write_message(np.packbits(found[a:b]), np.array([b - a])) for a, b in pairwise(at)]
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -244,30 +244,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         pieces = Pieces(block)
         if len(pieces.low):
             number = anchor_requests(pieces, buckets)[3]
-            pieces.keep(np.concatenate([expand(body, np.bool_)[0] for _, body in answers])[number])
+            pieces.keep(np.concatenate([read_message(body, np.bool_)[0] for _, body in answers])[number])
         return pieces, np.array([LAST if i is None else i for i in block.ids], np.int64)
 
     def ask_anchors(block: Block, _: list) -> pa.RecordBatch:
-        pieces = Pieces(block)
-        if not len(pieces.low):
-            return request_rows(block.number, np.zeros(0), [])
-        anchors, many, place, _ = anchor_requests(pieces, buckets)
-        cut = np.searchsorted(place, np.arange(buckets + 1))
-        return request_rows(block.number, np.arange(buckets),
-                            [squeeze(anchors[a:b], many[a:b]) for a, b in pairwise(cut)])
+        anchors, many, place, _ = anchor_requests(Pieces(block), buckets)
+        return request_rows(block.number, lambda own: write_message(anchors[own], many[own]), place)
 
     def ask_pieces(block: Block, answers: list) -> pa.RecordBatch:
         pieces, ids = prepared(block, answers)
-        if not len(pieces.low):
-            return request_rows(block.number, np.zeros(0), [])
         first, place, _ = piece_requests(block, pieces, ids, buckets)
-        cut, bodies = np.searchsorted(place, np.arange(buckets + 1)), []
-        for a, b in pairwise(cut):
-            own = first[a:b]
+
+        def write(part: slice) -> bytes:
+            own = first[part]
             count = pieces.high[own] - pieces.low[own]
-            bodies.append(squeeze(ids[pieces.text[own]], count.astype(np.uint8),
-                                  block.data[ranges(pieces.low[own], count + LENGTH - 1)]))
-        return request_rows(block.number, np.arange(buckets), bodies)
+            return write_message(ids[pieces.text[own]], count.astype(np.uint8),
+                                 block.data[ranges(pieces.low[own], count + LENGTH - 1)])
+
+        return request_rows(block.number, write, place)
 
     def finish(block: Block, answers: list) -> pa.RecordBatch:
         pieces, ids = prepared(block, [a for a in answers if a[0] < buckets])
@@ -276,7 +270,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             first, _, same = piece_requests(block, pieces, ids, buckets)
             early = []
             for body in (body for bucket, body in answers if bucket >= buckets):
-                bits, count = expand(body, np.uint8, np.int64)
+                bits, count = read_message(body, np.uint8, np.int64)
                 early.append(np.unpackbits(bits, count=int(count[0])).astype(bool))
             count = pieces.high - pieces.low
             size = count[first]

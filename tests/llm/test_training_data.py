@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quarry.llm import (decontaminate, jaccard, language_model, mixing, quality, search, sharding, substrings,
+from quarry.llm import (blocks, decontaminate, jaccard, language_model, mixing, quality, search, sharding, substrings,
                         token_files, url_filter)
 from quarry.llm.components import connected_components
 
@@ -272,3 +272,19 @@ def test_empty_tables_give_empty_results(docs):
     assert search.search_documents(none.withColumn("flag", F.lit(True))).count() == 0
     assert jaccard.similar_documents(none).count() == 0
     assert quality.score_quality(none, None).count() == 0
+
+
+def test_blocks_send_no_empty_messages():
+    keys = np.array([5, 6, 9, 20], np.uint64)
+    rows = blocks.request_rows(3, lambda k, w: blocks.write_message(keys[k], keys[w]),
+                               np.array([1, 1, 7, 90_000]), np.array([7, 8, 8, 8]))
+    assert rows.column("bucket").to_pylist() == [1, 7, 8, 90_000]
+    read = [[a.tolist() for a in blocks.read_message(b, np.uint64, np.uint64)] for b in rows.column("body").to_pylist()]
+    assert read == [[[5, 6], []], [[9], [5]], [[], [6, 9, 20]], [[20], []]]
+    assert max(map(len, rows.column("body").to_pylist())) <= 8 + 3 * 8
+
+
+def test_long_messages_round_trip():
+    long, odd = np.arange(5000), np.array([True, False, True])
+    got = blocks.read_message(blocks.write_message(odd, long), np.bool_, np.int64)
+    assert got[0].tolist() == odd.tolist() and got[1].tolist() == long.tolist()
