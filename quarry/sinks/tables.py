@@ -150,6 +150,16 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def clear_partition(spark: SparkSession, name: str, part_col: str, value: int) -> None:
+    """Remove all rows of one partition; a dynamic overwrite leaves partitions without new rows as they are."""
+    view = _temp_view(spark.createDataFrame([], spark.table(name).drop(part_col).schema))
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part_col} = {value}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(name)
+
+
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
