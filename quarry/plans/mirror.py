@@ -63,28 +63,35 @@ def mirror_collection(spark: SparkSession, docs: DataFrame, coll: Collection, ro
             return spark.createDataFrame([], CHANGES)
         rows = pick(typed.where("_ok").drop("_ok"), [coll.key], "doc_seq")
         columns = [F.col(c) for c in coll.schema.fieldNames()]
-        on = [F.col(coll.key).alias("row_key"), F.col(tables.BUCKET)]
-        new = tables.with_bucket(rows, [coll.key], buckets).select(*on, F.struct(*columns).alias("new"))
-        old = tables.read_table(spark, name).select(*on, F.struct(*columns).alias("old"))
-        both = old.join(new, ["row_key", tables.BUCKET], "full_outer").withColumn("change", change_of(coll))
-        with tables.staged(both) as compared:
+        key = F.col(coll.key).alias("row_key")
+        new = rows.select(key, F.struct(*columns).alias("new"))
+        old = tables.read_table(spark, name).select(key, F.struct(*columns).alias("old"))
+        both = old.join(new, "row_key", "full_outer").withColumn("change", change_of(coll))
+        # each row is kept once, as the table will have it; a deleted one leaves only its key
+        after = tables.with_bucket(both, ["row_key"], buckets).select(
+            "row_key", tables.BUCKET, "change", F.when(F.col("new").isNotNull(), _row_after(coll)).alias("row"))
+        with tables.staged(after) as compared:
             changed = compared.where("change IS NOT NULL")
             changed.select("row_key", "change").write.parquet(log)
             touched = {r[0] for r in changed.select(tables.BUCKET).distinct().collect()}
-            _rewrite(spark, compared, name, coll, touched)
+            _rewrite(spark, compared, name, touched)
     finally:
         typed.unpersist()
     return spark.read.schema(CHANGES).parquet(log)
 
 
-def _rewrite(spark: SparkSession, compared: DataFrame, name: str, coll: Collection, touched: set[int]) -> None:
+def _row_after(coll: Collection) -> Column:
+    """The row as the read has it; an unchanged one stays as stored, and so do audit columns to be kept."""
+    same = F.col("change").isNull()
+    return F.struct(*[F.when(same | F.lit(c in coll.keep) & F.col("old").isNotNull(), F.col(f"old.{c}"))
+                      .otherwise(F.col(f"new.{c}")).alias(c) for c in coll.schema.fieldNames()])
+
+
+def _rewrite(spark: SparkSession, compared: DataFrame, name: str, touched: set[int]) -> None:
     """Write the buckets in ``touched`` as the read has them, and empty those that it has no row for."""
     if not touched:
         return
-    same = F.col("change").isNull()
-    values = [F.when(same | F.lit(c in coll.keep) & F.col("old").isNotNull(), F.col(f"old.{c}"))
-              .otherwise(F.col(f"new.{c}")).alias(c) for c in coll.schema.fieldNames()]
-    rows = compared.where(F.col(tables.BUCKET).isin(*touched) & F.col("new").isNotNull()).select(*values, tables.BUCKET)
+    rows = compared.where(F.col(tables.BUCKET).isin(*touched) & F.col("row").isNotNull()).select("row.*", tables.BUCKET)
     left = {r[0] for r in rows.select(tables.BUCKET).distinct().collect()}
     if left:
         tables.overwrite_partitions(spark, tables.balanced(rows, [tables.BUCKET]), name)

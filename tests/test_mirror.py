@@ -51,3 +51,14 @@ def test_repeated_full_read_changes_nothing(spark, odd, tmp_path):
     before = raw_table(spark, SESSIONS).orderBy("session_id").collect()
     assert mirror.mirror_collection(spark, docs, SESSIONS, str(tmp_path), DAY2, buckets=4).count() == 0
     assert raw_table(spark, SESSIONS).orderBy("session_id").collect() == before
+
+
+def test_rows_move_once_on_each_side_and_are_kept_once(spark, tmp_path, monkeypatch):
+    seen, staged = [], mirror.tables.staged
+    monkeypatch.setattr(mirror.tables, "staged", lambda df: seen.append(df) or staged(df))
+    docs = routes(spark, {"a": (["x"], "2026-01-01"), "b": (["y"], "2026-01-01")})
+    for day in (DAY1, DAY2):
+        mirror.mirror_collection(spark, docs, ROUTES, str(tmp_path), day, buckets=4)
+    plan = seen[-1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the stored rows, and those of the read
+    assert seen[-1].columns == ["row_key", "bucket", "change", "row"]
