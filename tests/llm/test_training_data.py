@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -173,6 +174,32 @@ def test_search_finds_the_best(docs, texts):
     assert not found
 
 
+def test_search_scores_only_what_can_reach_the_best(monkeypatch):
+    monkeypatch.setattr(search, "COMMON", 5)
+    monkeypatch.setattr(search, "TOGETHER", 3)
+    draw = np.random.default_rng(3)
+    bags = [np.unique(draw.zipf(1.3, 60) % 400) for _ in range(300)]
+    texts = pa.array([" ".join(f"w{w}" for w in bag) for bag in bags])
+    term, text, _, length = search.term_counts(texts)
+    order = np.argsort(text, kind="stable")
+    terms, numbers = np.unique(term[order], return_inverse=True)
+    weights = draw.uniform(0.5, 9, len(terms))
+    queries = search.Queries(np.arange(300), np.append(0, np.cumsum(np.bincount(text))), numbers, terms, weights)
+    asked = np.zeros((300, len(terms)))
+    asked[text[order], numbers] = 1
+    part = asked * (2.2 / (1 + 1.2 * (0.25 + 0.75 * length / length.mean())))[:, None] * weights
+    expected = asked @ part.T
+    shard = search.Shard([texts.slice(0, 100), texts.slice(100)], length.mean(), queries)
+    fourth = np.sort(expected, axis=1)[:, -4]
+    for least in (np.zeros(300), fourth):
+        found = {k: dict(zip(t.tolist(), s.tolist(), strict=True)) for k, t, s in shard.search(queries, least, 4)}
+        for k, hits in found.items():
+            assert set(np.flatnonzero(expected[k] >= fourth[k] * (1 + 1e-6)).tolist()) <= set(hits)
+            assert hits == pytest.approx({t: expected[k, t] for t in hits}, rel=1e-5)
+        assert len(found) == 300
+    assert not list(shard.search(queries, expected.max(axis=1) * 2, 4))  # better ones are known from other shards
+
+
 @pytest.mark.parametrize("bits", [3, 11, 16, 17])
 def test_packed_tokens_round_trip(bits):
     tokens = np.random.default_rng(bits).integers(0, 1 << bits, 3 * token_files.BLOCK + 5).astype(np.uint32)
