@@ -200,6 +200,38 @@ def test_search_scores_only_what_can_reach_the_best(monkeypatch):
     assert not list(shard.search(queries, expected.max(axis=1) * 2, 4))  # better ones are known from other shards
 
 
+@pytest.mark.parametrize("common", [5, 512])
+def test_search_in_groups_of_similar_texts(monkeypatch, common):
+    monkeypatch.setattr(search, "COMMON", common)
+    monkeypatch.setattr(search, "GROUP_TEXTS", 50)
+    draw = np.random.default_rng(4)
+    texts = pa.array([" ".join(f"{'abc'[k % 3]}{w}" for w in draw.zipf(1.3, 60) % 150) for k in range(240)] + ["a1 b1", ""])
+    term, text, times, length = search.term_counts(texts)
+    terms, numbers = np.unique(term, return_inverse=True)
+    order, weights = np.argsort(text, kind="stable"), draw.uniform(0.5, 9, len(terms))
+    queries = search.Queries(np.arange(242), np.append(0, np.cumsum(np.bincount(text, minlength=242))), numbers[order], terms, weights)
+    scores, asked = np.zeros((242, len(terms))), np.zeros((242, len(terms)))
+    scores[text, numbers] = weights[numbers] * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * length / length.mean())[text])
+    asked[text, numbers] = 1
+    expected = asked @ scores.T
+    shard = search.Shard([texts], length.mean(), queries)
+    assert len(shard.parts) > 2
+    third = np.sort(expected, axis=1)[:, -3]
+    for least in (np.zeros(242), third):
+        found = {k: dict(zip(t.tolist(), s.tolist(), strict=True)) for k, t, s in shard.search(queries, least, 3)}
+        assert set(found) == set(range(241))  # the empty text finds nothing
+        for k, hits in found.items():
+            assert set(np.flatnonzero(expected[k] >= max(third[k], 1e-9)).tolist()) <= set(hits)
+            assert hits == pytest.approx({t: expected[k, t] for t in hits}, rel=1e-6)
+
+
+def test_search_returns_no_more_rows_from_more_partitions(spark):
+    rows = spark.range(400).selectExpr("id AS doc_id", "concat('same w', id % 7) AS text").repartition(100)
+    terms = search.term_counts(pa.array(["same"]))[0]
+    asked = search.Queries(np.arange(3), np.arange(4), np.zeros(3, np.int32), terms, np.ones(1))
+    assert search._best_of_tasks(rows, asked, 2.0, 2).count() <= 2 * 3 * spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("bits", [3, 11, 16, 17])
 def test_packed_tokens_round_trip(bits):
     tokens = np.random.default_rng(bits).integers(0, 1 << bits, 3 * token_files.BLOCK + 5).astype(np.uint32)
